@@ -21,6 +21,9 @@ APOSTROPHE_VARIANTS = "‘’‚‛´ʻʹˈ′"
 # Everything except ASCII lower-case letters, the apostrophe and Java's
 # whitespace class (space, tab, LF, VT, FF, CR) is deleted.
 _NOT_WORD_CHAR = r"[^a-z\s']"
+# The same, but keeping the apostrophe variants, which become ``'`` next.
+_NOT_WORD_OR_APOSTROPHE = "[^a-z\\s'" + APOSTROPHE_VARIANTS + "]"
+_APOSTROPHE_CLASS = "[" + APOSTROPHE_VARIANTS + "]"
 _WHITESPACE_RUN = r"\s+"
 
 
@@ -55,8 +58,16 @@ def collapse_whitespace(col: Column) -> Column:
 
 
 def clean_text(col: Column) -> Column:
-    """Lower-case, normalise apostrophes, strip non-letters, collapse spaces."""
-    return collapse_whitespace(strip_non_letters(normalize_apostrophes(fold_text(col))))
+    """Lower-case, normalise apostrophes, strip non-letters, collapse spaces.
+
+    Computed as: lower-case, delete everything but letters, whitespace and
+    apostrophe variants, map the variants to ``'``, collapse whitespace.
+    Deleting first gives the same text (the variants survive either way)
+    and leaves the per-character apostrophe mapping a shorter string; both
+    steps are single regular-expression passes.
+    """
+    kept = F.regexp_replace(fold_text(col), _NOT_WORD_OR_APOSTROPHE, "")
+    return collapse_whitespace(F.regexp_replace(kept, _APOSTROPHE_CLASS, "'"))
 
 
 def tokenize(cleaned: Column) -> Column:

@@ -48,6 +48,22 @@ def parsed_tags(articles: DataFrame, tags_col: str = "tags") -> DataFrame:
     ).drop("_p")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster when its scan has too few splits.
+
+    Cleaning and tokenising are CPU-bound per row, so a table stored in a
+    few large row groups would run on a few cores. A large table already
+    has more splits than the cluster has cores and is left alone, so its
+    text is never shuffled; streams are left alone too.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def prepare_articles(articles: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Scorable articles: ``article_id``, ``text`` and the parsed ``tags`` array.
 
@@ -57,6 +73,7 @@ def prepare_articles(articles: DataFrame, keep: Iterable[str] = ()) -> DataFrame
     """
     extra = [c for c in keep if c not in ("article_id", "text", "tags")]
     kept = articles.where(F.col("text").isNotNull() & F.col("tags").isNotNull())
+    kept = spread(kept.select("article_id", "text", "tags", *extra))
     return kept.select(
         "article_id", "text", parse_tags(F.col("tags")).tags.alias("tags"), *extra
     )
