@@ -501,7 +501,7 @@ def train_tag_recommender_query(spark: SparkSession, data_dir: str) -> DataFrame
     model = recommend.fit_recommender(train)
     model.write().overwrite().save(work_path(spark, "models", "tag_recommender"))
     predictions = checkpointed(recommend.predict_tags(model, test))
-    quality = recommend.precision_at_k(predictions, test).withColumn("model", F.lit("naive_bayes"))
+    quality = recommend.precision_at_k(predictions, test).withColumn("model", F.lit("complement_naive_bayes"))
     baseline = recommend.baseline_precision(train, test).withColumn("model", F.lit("most_frequent"))
     metrics = quality.unionByName(baseline)
     metrics.write.mode("overwrite").parquet(work_path(spark, "models", "tag_recommender_metrics"))
