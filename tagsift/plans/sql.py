@@ -1,5 +1,62 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each constant computes one job's result over the tables registered as views
-under their names; tests compare the Spark jobs with them.
+under their names (``articles``, ``article_changes``, ``stop_words``); the
+tests compare the Spark jobs with them. Jobs whose meaning depends on
+Python's literal rules for tag lists have no SQL statement here.
+"""
+
+TABLE_SHAPE_SQL = """
+SELECT
+    (SELECT count(*) FROM articles)::BIGINT AS row_count,
+    (SELECT count(*) FROM information_schema.columns WHERE table_name = 'articles')::INTEGER
+        AS column_count
+"""
+
+FIRST_ARTICLES_SQL = """
+SELECT article_id, title, text, url, authors, tags, published, fetched_at
+FROM articles
+ORDER BY article_id
+LIMIT 5000
+"""
+
+DUPLICATE_TEXTS_SQL = """
+SELECT
+    text,
+    list_sort(list(DISTINCT article_id)) AS article_ids,
+    count(DISTINCT article_id)::INTEGER AS id_count,
+    count(*)::BIGINT AS row_count
+FROM articles
+WHERE text IS NOT NULL
+GROUP BY text
+HAVING count(DISTINCT article_id) >= 2
+"""
+
+MERGED_ARTICLES_SQL = """
+WITH base AS (
+    SELECT DISTINCT article_id, title, text, url, authors, tags, published, fetched_at
+    FROM articles
+),
+winner AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY article_id ORDER BY changed_at DESC, change_id DESC
+        ) AS pos
+        FROM article_changes
+    ) WHERE pos = 1
+)
+SELECT
+    coalesce(b.article_id, w.article_id) AS article_id,
+    CASE WHEN w.article_id IS NULL THEN b.title ELSE w.title END AS title,
+    CASE WHEN w.article_id IS NULL THEN b.text ELSE w.text END AS text,
+    b.url,
+    b.authors,
+    CASE WHEN w.article_id IS NULL THEN b.tags ELSE w.tags END AS tags,
+    b.published,
+    b.fetched_at,
+    w.change_id,
+    w.changed_at AS updated_at
+FROM base b
+FULL OUTER JOIN winner w ON b.article_id = w.article_id
+WHERE w.op IS NULL OR w.op = 'upsert'
 """
