@@ -73,9 +73,28 @@ def ingest(articles: DataFrame) -> DataFrame:
 def first_rows(df: DataFrame, order_by: str = "article_id", n: int = 5000) -> DataFrame:
     """The first ``n`` rows by ``order_by`` (copies count as rows); a prefix, not a sample.
 
-    Copies share the key and are identical, so ties cannot change the result.
+    A plain ``orderBy().limit(n)`` merges every partition's top ``n`` in one
+    task, which grows with the number of partitions. Here a cut-off key is
+    found first on the key column alone (a quantile sketch, confirmed by an
+    exact count and widened until at least ``n`` rows fall at or below it),
+    so only about ``n`` candidate rows reach the final top-n. Copies share
+    the key and are identical, so ties cannot change the result.
     """
-    return df.orderBy(F.asc(order_by)).limit(n)
+    key = F.col(order_by)
+    keys = df.select(key.alias("_k")).where(F.col("_k").isNotNull())
+    total = keys.count()
+    if total > n:
+        fraction = n / total
+        cut = None
+        while fraction < 1.0:
+            fraction = min(1.0, fraction * 1.05 + 1.0 / total)
+            cut = keys.agg(F.percentile_approx("_k", fraction, 100_000)).first()[0]
+            if keys.where(F.col("_k") <= cut).count() >= n:
+                break
+            cut = None
+        if cut is not None:
+            df = df.where(key <= F.lit(cut))
+    return df.orderBy(key.asc_nulls_last()).limit(n)
 
 
 def duplicate_texts(articles: DataFrame) -> DataFrame:

@@ -132,3 +132,13 @@ def test_approx_summaries_within_bounds(spark):
     scores = spark.createDataFrame([("t", float(i)) for i in range(1, 1001)], "tag string, total_tfidf double")
     q = approx.score_quantiles(scores).first()
     assert q.words == 1000 and abs(q.p50 - 500) <= 10 and abs(q.p90 - 900) <= 10
+
+
+def test_first_rows_is_the_ordered_prefix(spark):
+    from tagsift.operators.audit import first_rows
+
+    ids = [(i * 37) % 1000 for i in range(1000)] + [5, 5, 7]
+    df = spark.createDataFrame([(i, f"t{i}") for i in ids], "article_id long, text string").repartition(7)
+    got = [r.article_id for r in first_rows(df, "article_id", 50).collect()]
+    assert sorted(got) == sorted(ids)[:50]
+    assert first_rows(df, "article_id", 5000).count() == len(ids)
