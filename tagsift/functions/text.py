@@ -21,11 +21,18 @@ APOSTROPHE_VARIANTS = "‘’‚‛´ʻʹˈ′"
 # Everything except ASCII lower-case letters, the apostrophe and Java's
 # whitespace class (space, tab, LF, VT, FF, CR) is deleted.
 _NOT_WORD_CHAR = r"[^a-z\s']"
-# The same, but keeping the apostrophe variants, which become ``'`` next.
-_NOT_WORD_OR_APOSTROPHE = "[^a-z\\s'" + APOSTROPHE_VARIANTS + "]"
-_APOSTROPHE_CLASS = "[" + APOSTROPHE_VARIANTS + "]"
 _WHITESPACE_RUN = r"\s+"
 
+# The two characters outside ASCII whose Unicode lower case holds an ASCII
+# letter: LATIN CAPITAL LETTER I WITH DOT ABOVE (lower case ``i`` plus a
+# combining dot, which is then deleted) and KELVIN SIGN (lower case ``k``).
+# Mapping them to ``I`` and ``K`` before lower-casing keeps those letters.
+_CAPITALS_TO_ASCII = {"\u0130": "I", "\u212a": "K"}
+
+# Runs of characters that can never become a-z, ``'`` or whitespace, even
+# after lower-casing: deleted in one pass before anything else.
+_NEVER_WORD_RUN = "[^A-Za-z\\s'" + APOSTROPHE_VARIANTS + "".join(_CAPITALS_TO_ASCII) + "]+"
+
 
 def fold_text(col: Column) -> Column:
     """Lower-case text (Unicode lower case)."""
@@ -60,14 +67,17 @@ def collapse_whitespace(col: Column) -> Column:
 def clean_text(col: Column) -> Column:
     """Lower-case, normalise apostrophes, strip non-letters, collapse spaces.
 
-    Computed as: lower-case, delete everything but letters, whitespace and
-    apostrophe variants, map the variants to ``'``, collapse whitespace.
-    Deleting first gives the same text (the variants survive either way)
-    and leaves the per-character apostrophe mapping a shorter string; both
-    steps are single regular-expression passes.
+    Gives exactly ``collapse_whitespace(strip_non_letters(
+    normalize_apostrophes(fold_text(col))))``, computed in a cheaper order:
+    runs of characters that no step can turn into a kept one are deleted
+    first, then the apostrophe variants and the two capitals above map to
+    ASCII. What remains is ASCII, so lower-casing takes Spark's byte-wise
+    path instead of decoding every text into a Java string.
     """
-    kept = F.regexp_replace(fold_text(col), _NOT_WORD_OR_APOSTROPHE, "")
-    return collapse_whitespace(F.regexp_replace(kept, _APOSTROPHE_CLASS, "'"))
+    kept = F.regexp_replace(col, _NEVER_WORD_RUN, "")
+    src = APOSTROPHE_VARIANTS + "".join(_CAPITALS_TO_ASCII)
+    dst = "'" * len(APOSTROPHE_VARIANTS) + "".join(_CAPITALS_TO_ASCII.values())
+    return collapse_whitespace(fold_text(F.translate(kept, src, dst)))
 
 
 def tokenize(cleaned: Column) -> Column:

@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tagsift.functions.text import APOSTROPHE_VARIANTS, clean_text
+from tagsift.functions.text import (
+    APOSTROPHE_VARIANTS,
+    clean_text,
+    collapse_whitespace,
+    fold_text,
+    normalize_apostrophes,
+    strip_non_letters,
+)
 from tagsift.operators.articles import with_tokens
 
 CASES = [
@@ -22,6 +29,8 @@ CASES = [
     ("https://x.io/a1", "httpsxioa", ["httpsxioa"]),
     ("a b", "ab", ["ab"]),
     ("x\x0by\x0cz\r\nw", "x y z w", ["x", "y", "z", "w"]),
+    ("\u0130stanbul \u212aelvin", "istanbul kelvin", ["istanbul", "kelvin"]),
+    ("ÀÉÎ ÕÜ \u0131\u017f", " ", []),
 ]
 
 
@@ -44,3 +53,20 @@ def test_stop_words_ignore_case_but_are_not_cleaned(spark):
     # a curly apostrophe or blanks in the list match nothing
     row = with_tokens(df, ["THE", "don’t", "  "]).first()
     assert row.tokens == ["don't", "don't", "x"]
+
+
+def test_clean_text_equals_its_steps_in_order(spark):
+    """The reordered cleaning gives what lower-case, map, strip, collapse give."""
+    from conftest import data_root
+
+    from tagsift.sources.tables import read_articles
+
+    steps = collapse_whitespace(strip_non_letters(normalize_apostrophes(fold_text(F.col("text")))))
+    texts = read_articles(spark, f"{data_root()}/odd").select("text").unionByName(
+        read_articles(spark, f"{data_root()}/sf0.01").select("text")
+    )
+    extra = spark.createDataFrame(
+        [("\u0130\u212a\u0131\u017f\u1e9e \u2019T\u00a0is \u00c5\u212b x\u3000y \U0001f600",)], "text string"
+    )
+    diff = texts.unionByName(extra).where(~clean_text(F.col("text")).eqNullSafe(steps))
+    assert diff.count() == 0
