@@ -236,3 +236,37 @@ def top_word_overlap(tags: DataFrame, count_top: DataFrame, tfidf_top: DataFrame
         F.coalesce("shared_by_count", F.lit(0)).cast("bigint").alias("shared_by_count"),
         F.coalesce("shared_by_tfidf", F.lit(0)).cast("bigint").alias("shared_by_tfidf"),
     )
+
+
+LIFT_DECIMALS = 9
+
+
+def tag_word_lift(stats: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """``tag, word, total_count, lift, rank``: how much more a tag uses a word than the corpus.
+
+    ``stats`` holds ``tag, word, total_count`` for the scored vocabulary.
+    With V scored words, T(t) a tag's word occurrences and C all occurrences,
+    ``lift = ((total_count + a) / (T(t) + a V)) / ((corpus_count + a) / (C + a V))``
+    with additive smoothing ``a``, so a word seen once in a small tag does not
+    outrank the tag's staple words the way a raw ratio would. Ranks are per
+    tag by descending lift (rounded to 9 decimals), ties by word. The per-tag
+    and per-word totals are aggregates joined back on their keys; only the
+    full ranking sorts a tag's words in one task, bounded by the vocabulary
+    cap.
+    """
+    base = stats.select("tag", "word", "total_count")
+    per_tag = base.groupBy(F.col("tag").alias("_tag")).agg(F.sum("total_count").alias("_t"))
+    per_word = base.groupBy(F.col("word").alias("_word")).agg(F.sum("total_count").alias("_corpus"))
+    # Two numbers for the whole corpus, read once on the driver.
+    totals = per_word.agg(F.sum("_corpus").alias("c"), F.count(F.lit(1)).alias("v")).first()
+    c, v = float(totals.c or 0), float(totals.v)
+    a = float(smoothing)
+    in_tag = (F.col("total_count") + a) / (F.col("_t") + F.lit(a * v))
+    in_corpus = (F.col("_corpus") + a) / F.lit(c + a * v)
+    scored = (
+        base.join(per_tag, F.col("tag").eqNullSafe(F.col("_tag")))
+        .join(per_word, F.col("word") == F.col("_word"))
+        .select("tag", "word", "total_count", (in_tag / in_corpus).alias("lift"))
+    )
+    w = Window.partitionBy("tag").orderBy(F.desc(F.round("lift", LIFT_DECIMALS)), F.asc("word"))
+    return scored.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -99,3 +99,41 @@ def article_tag_sets(prepared: DataFrame) -> DataFrame:
 def article_tags(prepared: DataFrame) -> DataFrame:
     """``article_id, tag``: each article's distinct lower-cased tags, one row each."""
     return explode_rows(article_tag_sets(prepared), "tags", "tag", "article_id")
+
+
+def tag_trend_by_month(prepared: DataFrame) -> DataFrame:
+    """``tag, month, tagged_rows, previous_rows, change`` per lower-cased tag and month.
+
+    ``prepared`` carries ``published``. A month is the calendar month (UTC)
+    of publication; rows without a publication time are left out. One row
+    per (tag, month) that has tagged rows; ``previous_rows`` counts the
+    calendar month before (0 when that month has none), and ``change`` is
+    the difference. The counts aggregate map-side; the previous month comes
+    from joining the (tag, month) counts with themselves shifted by a month,
+    a join on the small aggregate, never on the rows.
+    """
+    dated = prepared.where(F.col("published").isNotNull()).select("tags", "published")
+    rows = explode_rows(dated, "tags", "tag", "published")
+    # The UTC calendar day, whatever the session time zone.
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros(F.col("published")) / F.lit(86_400_000_000)).cast("int")
+    )
+    month = F.trunc(day, "month")
+    counts = rows.groupBy(fold_tag(F.col("tag")).alias("tag"), month.alias("month")).agg(
+        F.count(F.lit(1)).alias("tagged_rows")
+    )
+    before = counts.select(
+        F.col("tag").alias("_tag"),
+        F.add_months(F.col("month"), 1).alias("_month"),
+        F.col("tagged_rows").alias("previous_rows"),
+    )
+    same_tag = F.col("tag").eqNullSafe(F.col("_tag")) & (F.col("month") == F.col("_month"))
+    joined = counts.join(before, same_tag, "left")
+    previous = F.coalesce(F.col("previous_rows"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "tag",
+        "month",
+        "tagged_rows",
+        previous.alias("previous_rows"),
+        (F.col("tagged_rows") - previous).alias("change"),
+    )

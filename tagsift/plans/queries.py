@@ -156,6 +156,12 @@ def tag_case_variants_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_case_variants(tagged_rows(_prepared(spark, data_dir)))
 
 
+def tag_trend_by_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged rows per lower-cased tag and publication month, with the change on the month before."""
+    prepared = prepare_articles(read_articles(spark, data_dir), keep=["published"])
+    return tags.tag_trend_by_month(prepared)
+
+
 def tag_cooccurrence_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.tag_cooccurrence(_prepared(spark, data_dir))
 
@@ -386,6 +392,12 @@ def count_tfidf_correlation_query(spark: SparkSession, data_dir: str) -> DataFra
     return analysis.count_tfidf_correlation(analysis.count_vs_tfidf(_ranked(spark, data_dir)))
 
 
+def tag_word_lift_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored word of every tag, ranked by smoothed lift over its corpus share."""
+    _, scores = _scores(spark, data_dir)
+    return analysis.tag_word_lift(scores.stats)
+
+
 def tag_slice_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.tag_slice(_ranked(spark, data_dir), SLICE_TAG)
 
