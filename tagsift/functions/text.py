@@ -87,6 +87,9 @@ def tokenize(cleaned: Column) -> Column:
     are dropped and the text is split at each space, so a leading space
     yields an empty first word and an empty text yields one empty word. This
     is what Spark ML's ``Tokenizer`` does on cleaned text.
+
+    ``cleaned`` appears twice in the result, so pass a column reference,
+    not the cleaning expression itself, or the text is cleaned twice.
     """
     return F.when(cleaned == F.lit(" "), F.array().cast("array<string>")).otherwise(
         F.split(F.rtrim(cleaned), " ", -1)

@@ -109,7 +109,14 @@ def with_tokens(
     """
     words = stop_word_list(stop_words)
     raw = "_raw_tokens"
-    staged = df.withColumn(raw, tokenize(clean_text(F.col(text_col))))
+    # The cleaned text gets its own column: tokenize reads it twice (the
+    # one-space test and the split), and an inlined expression would be
+    # cleaned twice, since common-subexpression elimination skips
+    # conditional branches. Catalyst keeps a projection that feeds a costly
+    # expression to two uses separate, so the text is cleaned once.
+    cleaned = "_cleaned"
+    staged = df.withColumn(cleaned, clean_text(F.col(text_col)))
+    staged = staged.withColumn(raw, tokenize(F.col(cleaned))).drop(cleaned)
     remover = StopWordsRemover(
         inputCol=raw, outputCol=out, stopWords=words, caseSensitive=False, locale="en_US"
     )
