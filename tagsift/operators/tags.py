@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsift.functions.arrays import explode_rows
+from tagsift.functions.tags import parse_tags
 from tagsift.functions.text import fold_tag
 
 FREQUENT_MORE_THAN = 30
@@ -137,3 +138,43 @@ def tag_trend_by_month(prepared: DataFrame) -> DataFrame:
         previous.alias("previous_rows"),
         (F.col("tagged_rows") - previous).alias("change"),
     )
+
+
+def author_tag_profile(prepared: DataFrame) -> DataFrame:
+    """``author, tag, tagged_rows, author_rows, tag_rows, share_of_tag`` per author and tag.
+
+    ``prepared`` carries the raw ``authors`` literal, parsed like a tag list.
+    Every tagged row (lower-cased tag) counts once for each of its article's
+    authors; rows whose authors are null, empty or unparseable count under a
+    null author, so every tagged row is counted. ``author_rows`` is the
+    author's tagged rows over all tags, ``tag_rows`` the tag's tagged rows,
+    and ``share_of_tag`` = tagged_rows / tag_rows shows how much of a tag
+    one author writes (co-authored rows count for each author, so shares
+    may sum past 1). All counts aggregate map-side, so an author on a tenth
+    of all rows costs one row per tag per partition in the shuffle.
+    """
+    parsed = prepared.withColumn("_authors", parse_tags(F.col("authors")).tags)
+    nobody = F.array(F.lit(None).cast("string"))
+    has_authors = F.size(F.coalesce(F.col("_authors"), F.array().cast("array<string>"))) > 0
+    staged = parsed.select(
+        F.transform("tags", fold_tag).alias("tags"),
+        F.when(has_authors, F.col("_authors")).otherwise(nobody).alias("authors"),
+    )
+    tagged = explode_rows(staged, "tags", "tag", "authors")
+    tag_rows = tagged.groupBy(F.col("tag").alias("_tag")).agg(F.count(F.lit(1)).alias("tag_rows"))
+    by_author = explode_rows(tagged, "authors", "author", "tag")
+    counts = by_author.groupBy("author", "tag").agg(F.count(F.lit(1)).alias("tagged_rows"))
+    author_rows = by_author.groupBy(F.col("author").alias("_author")).agg(
+        F.count(F.lit(1)).alias("author_rows")
+    )
+    joined = counts.join(tag_rows, F.col("tag").eqNullSafe(F.col("_tag"))).join(
+        author_rows, F.col("author").eqNullSafe(F.col("_author"))
+    )
+    return joined.select(
+        "author",
+        "tag",
+        "tagged_rows",
+        "author_rows",
+        "tag_rows",
+        (F.col("tagged_rows") / F.col("tag_rows")).alias("share_of_tag"),
+    )

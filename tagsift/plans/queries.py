@@ -162,6 +162,12 @@ def tag_trend_by_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_trend_by_month(prepared)
 
 
+def author_tag_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged rows per author and lower-cased tag, with each author's share of the tag."""
+    prepared = prepare_articles(read_articles(spark, data_dir), keep=["authors"])
+    return tags.author_tag_profile(prepared)
+
+
 def tag_cooccurrence_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.tag_cooccurrence(_prepared(spark, data_dir))
 

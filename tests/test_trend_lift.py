@@ -88,3 +88,61 @@ def test_lift_matches_its_formula(spark, folder):
     for tag, rs in by_tag.items():
         order = sorted(rs, key=lambda r: (-round(want[(tag, r.word)], 9), r.word))
         assert [r.rank for r in order] == list(range(1, len(rs) + 1))
+
+
+def brute_author_profile(rows):
+    counts, per_tag, per_author = Counter(), Counter(), Counter()
+    for text, raw, authors_raw in rows:
+        if text is None or raw is None:
+            continue
+        authors = parse(authors_raw)[0] if authors_raw is not None else None
+        if not authors:
+            authors = [None]
+        for tag in parse(raw)[0]:
+            key = tag.lower() if tag is not None else None
+            per_tag[key] += 1
+            for a in authors:
+                counts[(a, key)] += 1
+                per_author[a] += 1
+    return {
+        (a, t): (n, per_author[a], per_tag[t], n / per_tag[t]) for (a, t), n in counts.items()
+    }
+
+
+def spark_author_profile(df):
+    prepared = prepare_articles(df, keep=["authors"])
+    return {
+        (r.author, r.tag): (r.tagged_rows, r.author_rows, r.tag_rows, r.share_of_tag)
+        for r in tags.author_tag_profile(prepared).collect()
+    }
+
+
+def test_author_profile_on_built_rows(spark):
+    # Made-up rows: co-authors, a null, an empty and a broken authors literal,
+    # a null tag element, and a copy of a row.
+    rows = [
+        (1, "x", "['AI', 'Data']", "['Ab Cd', 'Ef Gh']"),
+        (2, "x", "['ai']", "['Ab Cd']"),
+        (3, "x", "['Data', None]", None),
+        (4, "x", "['Data']", "[]"),
+        (5, "x", "['AI']", "['Ab Cd'"),
+        (6, None, "['AI']", "['Ab Cd']"),
+        (2, "x", "['ai']", "['Ab Cd']"),
+    ]
+    df = spark.createDataFrame(rows, "article_id long, text string, tags string, authors string")
+    got = spark_author_profile(df)
+    assert got == brute_author_profile([(t, raw, a) for _, t, raw, a in rows])
+    assert got[("Ab Cd", "ai")] == (3, 4, 4, 0.75)
+    assert got[(None, "data")] == (2, 4, 3, 2 / 3)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_author_profile_on_tables(spark, folder):
+    arts = read_articles(spark, f"{data_root()}/{folder}")
+    rows = [(r.text, r.tags, r.authors) for r in arts.select("text", "tags", "authors").collect()]
+    got = spark_author_profile(arts)
+    want = brute_author_profile(rows)
+    assert set(got) == set(want)
+    for key, (n, an, tn, share) in want.items():
+        assert got[key][:3] == (n, an, tn)
+        assert got[key][3] == pytest.approx(share, rel=1e-15)
