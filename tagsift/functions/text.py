@@ -29,9 +29,15 @@ _WHITESPACE_RUN = r"\s+"
 # Mapping them to ``I`` and ``K`` before lower-casing keeps those letters.
 _CAPITALS_TO_ASCII = {"\u0130": "I", "\u212a": "K"}
 
-# Runs of characters that can never become a-z, ``'`` or whitespace, even
-# after lower-casing: deleted in one pass before anything else.
-_NEVER_WORD_RUN = "[^A-Za-z\\s'" + APOSTROPHE_VARIANTS + "".join(_CAPITALS_TO_ASCII) + "]+"
+# Java's whitespace class ``\s``: space, tab, LF, VT, FF, CR.
+JAVA_WHITESPACE = " \t\n\x0b\x0c\r"
+
+# The ASCII characters cleaning deletes (69 of them): every ASCII character
+# except letters, the apostrophe and whitespace, built by that rule.
+_ASCII_DELETED = "".join(
+    chr(c) for c in range(128) if not (chr(c).isalpha() or chr(c) in "'" + JAVA_WHITESPACE)
+)
+_NON_ASCII_RUN = "[^\\x00-\\x7F]+"
 
 
 def fold_text(col: Column) -> Column:
@@ -68,16 +74,20 @@ def clean_text(col: Column) -> Column:
     """Lower-case, normalise apostrophes, strip non-letters, collapse spaces.
 
     Gives exactly ``collapse_whitespace(strip_non_letters(
-    normalize_apostrophes(fold_text(col))))``, computed in a cheaper order:
-    runs of characters that no step can turn into a kept one are deleted
-    first, then the apostrophe variants and the two capitals above map to
-    ASCII. What remains is ASCII, so lower-casing takes Spark's byte-wise
-    path instead of decoding every text into a Java string.
+    normalize_apostrophes(fold_text(col))))``, computed in a cheaper order.
+    One ``translate`` pass maps the apostrophe variants and the two capitals
+    above to ASCII and deletes every other ASCII character that is not kept;
+    a regular expression then deletes the remaining non-ASCII runs, which
+    are rare, so it replaces little. What remains is ASCII, so lower-casing
+    takes Spark's byte-wise path instead of decoding every text into a Java
+    string. A single regular expression deleting every unkept run costs
+    about five times as much, because punctuation makes its matches frequent.
     """
-    kept = F.regexp_replace(col, _NEVER_WORD_RUN, "")
-    src = APOSTROPHE_VARIANTS + "".join(_CAPITALS_TO_ASCII)
+    caps = "".join(_CAPITALS_TO_ASCII)
+    src = APOSTROPHE_VARIANTS + caps + _ASCII_DELETED
     dst = "'" * len(APOSTROPHE_VARIANTS) + "".join(_CAPITALS_TO_ASCII.values())
-    return collapse_whitespace(fold_text(F.translate(kept, src, dst)))
+    ascii_only = F.regexp_replace(F.translate(col, src, dst), _NON_ASCII_RUN, "")
+    return collapse_whitespace(fold_text(ascii_only))
 
 
 def tokenize(cleaned: Column) -> Column:

@@ -66,7 +66,12 @@ def test_clean_text_equals_its_steps_in_order(spark):
         read_articles(spark, f"{data_root()}/sf0.01").select("text")
     )
     extra = spark.createDataFrame(
-        [("\u0130\u212a\u0131\u017f\u1e9e \u2019T\u00a0is \u00c5\u212b x\u3000y \U0001f600",)], "text string"
+        [
+            ("\u0130\u212a\u0131\u017f\u1e9e \u2019T\u00a0is \u00c5\u212b x\u3000y \U0001f600",),
+            ("a\x00b\x7fc\x0bd\x1fe \u4e2d\u6587 caf\u00e9-au-lait, 3.14 {x} [y] 'z'",),
+            (None,),
+        ],
+        "text string",
     )
     diff = texts.unionByName(extra).where(~clean_text(F.col("text")).eqNullSafe(steps))
     assert diff.count() == 0
