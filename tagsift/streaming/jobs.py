@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagsift.functions.arrays import explode_rows
 from tagsift.functions.text import fold_tag
-from tagsift.operators.articles import prepare_articles, tagged_rows
+from tagsift.operators.articles import prepare_articles, stop_word_list, tagged_rows
 from tagsift.operators.changes import STATE_COLUMNS, apply_state, merge_state
 from tagsift.operators.scoring import tag_word_terms
 from tagsift.sources.tables import ARTICLES_SCHEMA, CHANGES_SCHEMA
@@ -113,16 +113,30 @@ def read_tag_distribution(spark: SparkSession, out: str) -> DataFrame:
 def start_tag_word_counts(
     spark: SparkSession, source: str, stop_words, out: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Running (tag, word) totals, uncapped; an update log under ``out/log``."""
-    terms = tag_word_terms(prepare_articles(article_stream(spark, source)), stop_words, marker=False)
-    totals = terms.groupBy("tag", "word").agg(
-        F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("n_rows")
-    )
-    return _start(totals, f"{out}/_checkpoint", _batch_writer(f"{out}/log"), "update", available_now)
+    """Running (tag, word) totals, uncapped, as per-batch partials under ``out/partials``.
+
+    Counts add up, so each micro-batch aggregates its own rows (map-side
+    partial aggregation, then one shuffle on (tag, word)) and writes the
+    result under its batch id; the totals are the sums over batches. No
+    state store has to hold every (tag, word) key, a set that grows with
+    the vocabulary times the tags. Inside the sink a batch is a static
+    DataFrame, so a batch whose files give few splits is spread over the
+    cores before the text work. The stop list is read once, at start.
+    """
+    words = stop_word_list(stop_words)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        terms = tag_word_terms(prepare_articles(batch), words, marker=False)
+        totals = terms.groupBy("tag", "word").agg(
+            F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("n_rows")
+        )
+        totals.write.mode("overwrite").parquet(f"{out}/partials/batch={batch_id}")
+
+    return _start(article_stream(spark, source), f"{out}/_checkpoint", sink, "append", available_now)
 
 
 def read_tag_word_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, f"{out}/log", ["tag", "word"], ["total_count", "n_rows"])
+    return sum_of_batches(spark, f"{out}/partials", ["tag", "word"], ["total_count", "n_rows"])
 
 
 # Daily tag counts ----------------------------------------------------------
