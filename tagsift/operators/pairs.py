@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,60 +102,73 @@ _BLOCK_CELLS = 4_000_000
 SIMILARITY_PARTIAL_SCHEMA = "tag_a string, tag_b string, shared_words long, dot double"
 
 
-def _bucket_gram(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Partial dot products and shared-word counts of every tag pair in one word bucket.
+def _make_bucket_gram(block_cells: int):
+    """Build the per-bucket function as a closure.
 
-    The bucket's profile rows form a sparse words-by-tags matrix X; the result
-    is the upper triangle of X^T X (dots) and of P^T P with P the presence
-    pattern of X (shared words), computed densely in blocks of tags and
-    chunks of words so memory stays within a fixed number of cells however
-    many words or tags the bucket holds. Only pairs sharing a word in this
-    bucket are returned. Tags sort by code point, as Spark compares strings.
+    A closure is shipped to executors by value, so the tasks need only numpy
+    and pandas installed, not this package. ``block_cells`` bounds the
+    matrix cells one dense block may hold.
     """
-    tag_names, tag_idx = np.unique(pdf["tag"].to_numpy(dtype=object), return_inverse=True)
-    _, word_idx = np.unique(pdf["word"].to_numpy(dtype=object), return_inverse=True)
-    values = pdf["total_tfidf"].to_numpy(dtype=np.float64)
-    order = np.argsort(word_idx, kind="stable")
-    word_idx, tag_idx, values = word_idx[order], tag_idx[order], values[order]
-    n_tags = len(tag_names)
-    n_words = int(word_idx[-1]) + 1 if len(word_idx) else 0
-    chunk = max(1, _BLOCK_CELLS // max(n_tags, 1))
-    bounds = np.searchsorted(word_idx, np.arange(0, n_words + chunk, chunk))
-    out = []
-    for a0 in range(0, n_tags, chunk):
-        a1 = min(a0 + chunk, n_tags)
-        dots = np.zeros((a1 - a0, n_tags))
-        shared = np.zeros((a1 - a0, n_tags))
-        for lo, hi in zip(bounds[:-1], bounds[1:]):
-            if lo == hi:
-                continue
-            rows = word_idx[lo:hi] - word_idx[lo]
-            x = np.zeros((int(rows[-1]) + 1, n_tags))
-            x[rows, tag_idx[lo:hi]] = values[lo:hi]
-            present = (x != 0).astype(np.float64)
-            x_block = x[:, a0:a1]
-            if not x_block.any():
-                continue
-            dots += x_block.T @ x
-            shared += present[:, a0:a1].T @ present
-        i, j = np.nonzero(shared)
-        upper = (i + a0) < j
-        i, j = i[upper], j[upper]
-        out.append(
-            pd.DataFrame(
-                {
-                    "tag_a": tag_names[i + a0],
-                    "tag_b": tag_names[j],
-                    "shared_words": shared[i, j].astype(np.int64),
-                    "dot": dots[i, j],
-                }
+    import numpy as np
+    import pandas as pd
+
+    def bucket_gram(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Partial dot products and shared-word counts of every tag pair in one word bucket.
+
+        The bucket's profile rows form a sparse words-by-tags matrix X; the
+        result is the upper triangle of X^T X (dots) and of P^T P with P the
+        presence pattern of X (shared words), computed densely in blocks of
+        tags and chunks of words so memory stays within ``block_cells``
+        cells however many words or tags the bucket holds. Only pairs sharing
+        a word in this bucket are returned. Tags sort by code point, as Spark
+        compares strings.
+        """
+        tag_names, tag_idx = np.unique(pdf["tag"].to_numpy(dtype=object), return_inverse=True)
+        _, word_idx = np.unique(pdf["word"].to_numpy(dtype=object), return_inverse=True)
+        values = pdf["total_tfidf"].to_numpy(dtype=np.float64)
+        order = np.argsort(word_idx, kind="stable")
+        word_idx, tag_idx, values = word_idx[order], tag_idx[order], values[order]
+        n_tags = len(tag_names)
+        n_words = int(word_idx[-1]) + 1 if len(word_idx) else 0
+        chunk = max(1, block_cells // max(n_tags, 1))
+        bounds = np.searchsorted(word_idx, np.arange(0, n_words + chunk, chunk))
+        out = []
+        for a0 in range(0, n_tags, chunk):
+            a1 = min(a0 + chunk, n_tags)
+            dots = np.zeros((a1 - a0, n_tags))
+            shared = np.zeros((a1 - a0, n_tags))
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                if lo == hi:
+                    continue
+                rows = word_idx[lo:hi] - word_idx[lo]
+                x = np.zeros((int(rows[-1]) + 1, n_tags))
+                x[rows, tag_idx[lo:hi]] = values[lo:hi]
+                present = (x != 0).astype(np.float64)
+                x_block = x[:, a0:a1]
+                if not x_block.any():
+                    continue
+                dots += x_block.T @ x
+                shared += present[:, a0:a1].T @ present
+            i, j = np.nonzero(shared)
+            upper = (i + a0) < j
+            i, j = i[upper], j[upper]
+            out.append(
+                pd.DataFrame(
+                    {
+                        "tag_a": tag_names[i + a0],
+                        "tag_b": tag_names[j],
+                        "shared_words": shared[i, j].astype(np.int64),
+                        "dot": dots[i, j],
+                    }
+                )
             )
-        )
-    if not out:
-        return pd.DataFrame({"tag_a": [], "tag_b": [], "shared_words": [], "dot": []}).astype(
-            {"tag_a": object, "tag_b": object, "shared_words": np.int64, "dot": np.float64}
-        )
-    return pd.concat(out, ignore_index=True)
+        if not out:
+            return pd.DataFrame({"tag_a": [], "tag_b": [], "shared_words": [], "dot": []}).astype(
+                {"tag_a": object, "tag_b": object, "shared_words": np.int64, "dot": np.float64}
+            )
+        return pd.concat(out, ignore_index=True)
+
+    return bucket_gram
 
 
 def tag_similarity(tfidf: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -168,7 +179,7 @@ def tag_similarity(tfidf: DataFrame, buckets: int | None = None) -> DataFrame:
     common word held by every tag would put (number of tags)^2 rows into one
     task. Instead the words are hashed into buckets and each bucket's task
     sums its words' products into one partial Gram matrix of the tags
-    (see :func:`_bucket_gram`); a bucket emits at most one row per tag pair
+    (see :func:`_make_bucket_gram`); a bucket emits at most one row per tag pair
     however many words it holds, and the partials are summed per pair with
     map-side aggregation. The bucket count grows with the number of profile
     rows, so no bucket outgrows a task.
@@ -184,7 +195,7 @@ def tag_similarity(tfidf: DataFrame, buckets: int | None = None) -> DataFrame:
     partial = (
         prof.withColumn("_bucket", bucket)
         .groupBy("_bucket")
-        .applyInPandas(_bucket_gram, SIMILARITY_PARTIAL_SCHEMA)
+        .applyInPandas(_make_bucket_gram(_BLOCK_CELLS), SIMILARITY_PARTIAL_SCHEMA)
     )
     dots = partial.groupBy("tag_a", "tag_b").agg(
         F.sum("shared_words").alias("shared_words"), F.sum("dot").alias("dot")

@@ -62,13 +62,12 @@ def test_similarity_matches_pairwise_definition(spark, buckets):
     check(got, brute(ROWS))
 
 
-def test_bucket_gram_in_small_blocks(monkeypatch):
+def test_bucket_gram_in_small_blocks():
     """Tag blocks and word chunks of one or two cells give the same partials."""
     pdf = pd.DataFrame([r for r in ROWS if r[0] is not None], columns=["tag", "word", "total_tfidf"])
-    whole = pairs._bucket_gram(pdf)
+    whole = pairs._make_bucket_gram(pairs._BLOCK_CELLS)(pdf)
     for cells in (1, 2, 5):
-        monkeypatch.setattr(pairs, "_BLOCK_CELLS", cells)
-        part = pairs._bucket_gram(pdf)
+        part = pairs._make_bucket_gram(cells)(pdf)
         key = ["tag_a", "tag_b"]
         merged = whole.merge(part, on=key, suffixes=("", "_p"), how="outer")
         assert len(merged) == len(whole) == len(part)
