@@ -2,9 +2,12 @@
 
 Each function maps a Column to a Column and uses only built-in Spark
 expressions, so the whole cleaning chain stays inside whole-stage codegen.
-The steps must run in the order of :func:`clean_text`; changing the order
-changes the result (for example, deleting characters before collapsing
-whitespace is what turns ``well-being`` into ``wellbeing``).
+Cleaning is defined as the steps in this order: lower-case, map apostrophe
+variants, delete everything but a-z, the apostrophe and whitespace, collapse
+whitespace. Changing that order changes the result (deleting characters
+before collapsing whitespace is what turns ``well-being`` into
+``wellbeing``). :func:`clean_text` computes the same result in a cheaper
+order, and the tests check that equality.
 """
 
 from __future__ import annotations
