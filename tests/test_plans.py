@@ -57,3 +57,23 @@ def test_both_rankings_share_one_shuffle_on_tag(scored):
     _, scores = scored
     plan = _plan(rank_both(scores.stats))
     assert plan.count("Exchange hashpartitioning(tag") == 1
+
+
+def test_each_text_is_cleaned_once(scored):
+    """Tokenising reads the cleaned text twice; the cleaning itself must appear once."""
+    prepared, _ = scored
+    plan = _plan(raw_tag_word_stats(prepared, ["the"]))
+    assert plan.count("translate(") == 1
+    assert plan.count("x00-\\x7F") == 1
+
+
+def test_similarity_pairs_come_from_bucket_partials(spark):
+    """Tag pairs are summed from per-bucket partials, never from a join on word."""
+    from tagsift.operators.pairs import tag_similarity
+
+    rows = [("a", "w", 1.0), ("b", "w", 2.0), ("b", "v", 1.0), ("c", "v", 3.0)]
+    df = spark.createDataFrame(rows, "tag string, word string, total_tfidf double")
+    plan = _plan(tag_similarity(df, buckets=2))
+    assert "FlatMapGroupsInPandas" in plan
+    assert "partial_sum" in plan
+    assert "Exchange hashpartitioning(word" not in plan
