@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagsift.llm.mixing import mix_sources
+from tagsift.llm.packing import pack
 from tagsift.llm.personal_data import personal_data_report
 from tagsift.llm.secret_scan import secret_report
 from tagsift.llm.tables import read_documents, read_table
@@ -36,3 +38,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from the labelled ones."""
     docs = read_documents(spark, data_dir)
     return score_toxicity(docs, learn_lexicon(docs, read_table(spark, data_dir, "labels")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A place in a training sequence for every piece of every document."""
+    return pack(read_documents(spark, data_dir))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in an order that mixes the sources by weight."""
+    mixed = mix_sources(read_documents(spark, data_dir).select("doc_id", "source"))
+    return mixed.select("row.doc_id", "row.source", "block", "release", "deadline", "slot", "position")
