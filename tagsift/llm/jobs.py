@@ -11,6 +11,7 @@ from tagsift.llm.secret_scan import secret_report
 from tagsift.llm.tables import read_documents, read_table
 from tagsift.llm.toxicity import learn_lexicon, score_toxicity
 from tagsift.llm.url_filter import judge_urls
+from tagsift.llm.vector_forest import near_vectors
 from tagsift.llm.winnowing import edited_fingerprints
 
 
@@ -49,3 +50,8 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in an order that mixes the sources by weight."""
     mixed = mix_sources(read_documents(spark, data_dir).select("doc_id", "source"))
     return mixed.select("row.doc_id", "row.source", "block", "release", "deadline", "slot", "position")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's near duplicates, counted and grouped."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))

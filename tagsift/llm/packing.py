@@ -10,13 +10,14 @@ a sequence; ranks and places of the documents themselves are worked out in tasks
 
 from __future__ import annotations
 
+import base64
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import batched
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,20 +27,48 @@ from tagsift.sources.workspace import checkpointed
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-TOKENIZER_FILE = "byte_bpe_50k.json"
-# How the tokenizer splits a text before it looks up pieces; a piece's ids depend on the piece alone.
-SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
-# Pieces whose ids a worker remembers, about 200 bytes each.
-REMEMBERED_PIECES = 400_000
-# Pieces of a text that are looked up at a time.
-PIECES_AT_A_TIME = 200_000
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+# How a byte-level BPE tokenizer splits a text into pieces; each piece's ids depend on it alone.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Words whose ids a worker remembers, about 200 bytes each.
+REMEMBERED_WORDS = 800_000
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class WordTokenizer(dict):
+    """Ids of whole texts, looked up word by word; maps each word seen to its ids.
+
+    A piece always ends before a space that follows a visible character or precedes one, so
+    words between single spaces can be tokenised apart and remembered. Texts in which a space
+    stands inside a longer run of white space are tokenised as they are.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.any_text = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        # Takes what it is given as one piece, which a space and letters are.
+        self.one_piece = tiktoken.Encoding("piece", pat_str=r"[^\n]+", mergeable_ranks=ranks, special_tokens={})
+        self.inner_space = re.compile(r" (?!\S)(?<=\s )")
+
+    def __missing__(self, word: str) -> bytes:
+        encoding = self.one_piece if word.isalpha() else self.any_text
+        ids = self[word] = array("I", encoding.encode_ordinary(" " + word)).tobytes()
+        return ids
+
+    def ids(self, text: str) -> bytes:
+        """The text's ids as unsigned 32-bit numbers."""
+        if self.inner_space.search(text):
+            return array("I", self.any_text.encode_ordinary(text)).tobytes()
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        first, *words = text.split(" ")
+        return array("I", self.any_text.encode_ordinary(first)).tobytes() + b"".join(map(self.__getitem__, words))
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
@@ -47,37 +76,19 @@ def default_tokenizer() -> str:
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each document's tokens, cut where longer than ``capacity``.
 
-    A document is its text's ids and one end-of-document id. All pieces but the first are full.
-    ``ids_crc32`` is the CRC-32 of a piece's ids as little-endian unsigned 32-bit numbers.
+    ``tokenizer`` is a rank file that every executor has. A document is its text's ids and one
+    end-of-document id. All pieces but the first are full. ``ids_crc32`` is the CRC-32 of a piece's ids as
+    little-endian unsigned 32-bit numbers.
     """
     path = tokenizer or default_tokenizer()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import regex
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_file(path)
-        encoder.encode_special_tokens = True  # their names in a text are ordinary text
-        split = regex.compile(SPLIT_PATTERN)
-        known: dict[str, bytes] = {}
-
-        def ids(text: str) -> bytes:
-            parts = []
-            for words in batched((m[0] for m in split.finditer(text)), PIECES_AT_A_TIME) if len(text) > PIECES_AT_A_TIME else [split.findall(text)]:
-                new = list(set(words).difference(known))
-                if len(known) + len(new) > REMEMBERED_PIECES:
-                    known.clear()
-                    new = list(set(words))
-                for word, found in zip(new, encoder.encode_batch(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
-                parts.append(b"".join(map(known.__getitem__, words)))
-            return b"".join(parts)
-
+        tokenize = WordTokenizer(path)
+        end = array("I", [END_OF_DOCUMENT]).tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in batch.itertuples(index=False, name=None):
-                tokens = ids(text or "") + np.array([END_OF_DOCUMENT], "<u4").tobytes()
+                tokens = tokenize.ids(text or "") + end
                 start, n = 0, len(tokens) // 4
                 stop = n % capacity or capacity
                 for piece in range(-(-n // capacity)):
