@@ -8,10 +8,12 @@ from tagsift.llm.mixing import mix_sources
 from tagsift.llm.packing import pack
 from tagsift.llm.personal_data import personal_data_report
 from tagsift.llm.secret_scan import secret_report
+from tagsift.llm.shingle_join import join_similar
 from tagsift.llm.tables import read_documents, read_table
 from tagsift.llm.toxicity import learn_lexicon, score_toxicity
 from tagsift.llm.url_filter import judge_urls
 from tagsift.llm.vector_forest import near_vectors
+from tagsift.llm.warc import archive_round_trip
 from tagsift.llm.winnowing import edited_fingerprints
 
 
@@ -55,3 +57,13 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's near duplicates, counted and grouped."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles agree to 90 per cent or more."""
+    return join_similar(read_documents(spark, data_dir), width=3, percent=90)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record after writing all pages to web archives and reading them back."""
+    return archive_round_trip(read_table(spark, data_dir, "pages"))

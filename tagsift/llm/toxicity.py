@@ -198,6 +198,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
     return Lexicon(found.weights, _fit_coefficients(x, rows["toxic"].to_numpy(float)))
 
 
+def toxicity(lexicon: Lexicon = SEED):
+    """A column function from texts to scores between 0 and 1."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(_scores(_features(lexicon, texts), lexicon.coefficients))
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = SEED) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``.
 
@@ -206,12 +216,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = SEED) -> DataFrame:
     are scored each by itself; an empty table gives no rows.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = _scores(_features(lexicon, batch["text"]), lexicon.coefficients)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
-
-    scored = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+    scored = docs.select("doc_id", toxicity(lexicon)("text").alias("score"))
     return scored.select(
         "doc_id",
         (~learnable(F.col("doc_id"))).alias("held_out"),
