@@ -51,9 +51,8 @@ def _make_parser():
             return None
         if isinstance(v, bool):
             return "true" if v else "false"
-        if isinstance(v, str):
-            return v
-        return str(v)
+        # An escaped surrogate pair is one character; a lone half has no text form and is replaced.
+        return str(v).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
     def parse(text):
         try:

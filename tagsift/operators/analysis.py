@@ -82,7 +82,7 @@ def standout_words(
 
 
 def word_tag_matrix(
-    top: DataFrame, tags: DataFrame, value_col: str, zero: Column, max_tags: int = 1000
+    top: DataFrame, tags: DataFrame, value_col: str, zero: Column
 ) -> DataFrame:
     """Long-form word x tag grid over the top tags, 0 where a word is not in a tag's list.
 
@@ -91,9 +91,7 @@ def word_tag_matrix(
     its values into a map and looks every tag up in it, so the grid needs
     no cross join.
     """
-    names = [r.tag for r in tags.select("tag").distinct().limit(max_tags + 1).collect()]
-    if len(names) > max_tags:
-        raise ValueError(f"more than {max_tags} tags for a word x tag grid")
+    names = [r.tag for r in tags.select("tag").distinct().collect()]
     names = sorted(n for n in names if n is not None)
     restricted = top.join(F.broadcast(tags.select("tag")), "tag", "left_semi")
     per_word = restricted.groupBy("word").agg(
@@ -171,9 +169,11 @@ def count_tfidf_correlation(paired: DataFrame) -> DataFrame:
     """
     x = F.col("total_count").cast("double")
     y = F.col("total_tfidf")
+    # Merged partial deviations of a constant column need not be exactly zero, so compare its ends.
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return paired.groupBy("tag").agg(
         F.count(F.lit(1)).alias("words"),
-        F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("correlation"),
+        F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))).alias("correlation"),
     )
 
 

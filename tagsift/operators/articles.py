@@ -17,9 +17,8 @@ from tagsift.functions.arrays import explode_rows
 from tagsift.functions.tags import parse_tags
 from tagsift.functions.text import clean_text, fold_tag, run_lengths, run_starts, tokenize
 
-# The stop list is collected once and shipped with the tokeniser, so its
-# size must stay bounded; real stop lists hold a few hundred words.
-MAX_STOP_WORDS = 100_000
+# Inputs estimated below this many bytes are spread over all cores before the text work.
+SPREAD_BELOW_BYTES = 1 << 30
 
 
 def stop_word_list(stop_words: DataFrame | Iterable[str] | None) -> list[str]:
@@ -27,15 +26,7 @@ def stop_word_list(stop_words: DataFrame | Iterable[str] | None) -> list[str]:
     if stop_words is None:
         return []
     if isinstance(stop_words, DataFrame):
-        rows = (
-            stop_words.select("word")
-            .where(F.col("word").isNotNull())
-            .distinct()
-            .limit(MAX_STOP_WORDS + 1)
-            .collect()
-        )
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"stop list holds more than {MAX_STOP_WORDS} words")
+        rows = stop_words.select("word").where(F.col("word").isNotNull()).distinct().collect()
         return sorted(r.word for r in rows)
     return sorted(set(stop_words))
 
@@ -49,18 +40,18 @@ def parsed_tags(articles: DataFrame, tags_col: str = "tags") -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the cluster when its scan has too few splits.
+    """Spread a small batch input over the cluster.
 
-    Cleaning and tokenising are CPU-bound per row, so a table stored in a
-    few large row groups would run on a few cores. A large table already
-    has more splits than the cluster has cores and is left alone, so its
-    text is never shuffled; streams are left alone too.
+    Cleaning and tokenising are CPU-bound per row, so a small table stored in a
+    few row groups would run on a few cores. The text of larger tables is never
+    shuffled; streams are left alone too. The size is the optimiser's estimate, so
+    nothing runs to find it.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(size) < SPREAD_BELOW_BYTES:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagsift.functions.arrays import explode_rows
+from tagsift.operators.components import components
 from tagsift.operators.tags import article_tag_sets
 from tagsift.sources.workspace import checkpointed
 
 MIN_SHARED_ARTICLES = 5
-MAX_LABEL_ROUNDS = 100
 
 
 def _pairs_in_row(sets: DataFrame, array_col: str, *keep: str) -> DataFrame:
@@ -48,33 +48,10 @@ def tag_cooccurrence(prepared: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: each node labelled by the smallest node of its component.
 
-    Min-label propagation: every round each node takes the smallest label
-    among itself and its neighbours, until no label changes. Rounds are
-    bounded by the graph's diameter; each round's labels are checkpointed
-    so the lineage stays short.
+    ``edges`` (``src, dst``) may form chains of any length; nodes without edges label themselves.
     """
-    und = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).persist()
-    labels = checkpointed(nodes.select(F.col("node"), F.col("node").alias("component")))
-    for _ in range(MAX_LABEL_ROUNDS):
-        offered = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component"
-        )
-        updated = checkpointed(
-            labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("component", "_old"), "node")
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    und.unpersist()
-    return labels
+    labels = components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def tag_components(

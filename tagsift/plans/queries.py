@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from tagsift.operators.scoring import (
 from tagsift.plans.report import count_table, run_report, tfidf_table
 from tagsift.sources.csv import COUNT_RANKING_SCHEMA, read_report_table, write_csv
 from tagsift.sources.tables import read_article_changes, read_articles, read_stop_words
-from tagsift.sources.workspace import checkpointed, work_path
+from tagsift.sources.workspace import checkpointed, fresh_path, work_path
 
 log = logging.getLogger(__name__)
 
@@ -271,16 +272,14 @@ def merge_article_changes_query(spark: SparkSession, data_dir: str) -> DataFrame
     merged = changes.merge_article_changes(
         read_articles(spark, data_dir), read_article_changes(spark, data_dir)
     )
-    path = work_path(spark, "articles", "current")
-    merged.write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, "articles", "current")
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def refresh_scores_after_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job over the article table after the change feed is applied."""
-    merged = changes.merge_article_changes(
-        read_articles(spark, data_dir), read_article_changes(spark, data_dir)
-    )
+    merged = merge_article_changes_query(spark, data_dir)
     return run_report(
         spark, merged, read_stop_words(spark, data_dir), work_path(spark, "reports", "refreshed")
     )
@@ -289,7 +288,7 @@ def refresh_scores_after_changes_query(spark: SparkSession, data_dir: str) -> Da
 def report_csv_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full count ranking as CSV and read it back with its schema."""
     _, scores = _scores(spark, data_dir)
-    path = work_path(spark, "reports", "round_trip", "word_count_all")
+    path = fresh_path(spark, "reports", "round_trip")
     write_csv(rank_by_count(scores.stats), path)
     return read_report_table(spark, path, COUNT_RANKING_SCHEMA)
 
@@ -517,7 +516,7 @@ def train_tag_recommender_query(spark: SparkSession, data_dir: str) -> DataFrame
     labelled = checkpointed(_labelled(spark, data_dir))
     train, test = recommend.split_holdout(labelled)
     model = recommend.fit_recommender(train)
-    model.write().overwrite().save(work_path(spark, "models", "tag_recommender"))
+    model.write().overwrite().save(_recommender_path(spark, data_dir))
     predictions = checkpointed(recommend.predict_tags(model, test))
     quality = recommend.precision_at_k(predictions, test).withColumn("model", F.lit("complement_naive_bayes"))
     baseline = recommend.baseline_precision(train, test).withColumn("model", F.lit("most_frequent"))
@@ -528,16 +527,25 @@ def train_tag_recommender_query(spark: SparkSession, data_dir: str) -> DataFrame
     return predictions
 
 
+def _recommender_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the model trained on these very articles is kept."""
+    rows = read_articles(spark, data_dir)
+    state = rows.agg(F.count("*"), F.sum(F.hash("article_id", "tags").cast("long"))).first()
+    return work_path(spark, "models", f"tag_recommender-{state[0]}-{state[1]}")
+
+
 def recommend_tags_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest tags for articles whose latest change is an upsert with text."""
     from pyspark.ml import PipelineModel
 
-    path = work_path(spark, "models", "tag_recommender")
+    path = _recommender_path(spark, data_dir)
     try:
-        model = PipelineModel.load(path)
-    except Exception:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         train_tag_recommender_query(spark, data_dir)
-        model = PipelineModel.load(path)
+    model = PipelineModel.load(path)
     changed = changes.upserted_articles(
         read_articles(spark, data_dir), read_article_changes(spark, data_dir)
     )

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +33,12 @@ from tagsift.sources.tables import ARTICLES_SCHEMA, CHANGES_SCHEMA
 ON_TIME_SECONDS = 7 * 24 * 3600
 
 
-def article_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Articles arriving as Parquet files under ``path``, a few files per micro-batch."""
+# Files a micro-batch takes at most; a backlog is worked off in few batches.
+FILES_PER_BATCH = 10_000
+
+
+def article_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Articles arriving as Parquet files under ``path``."""
     return (
         spark.readStream.schema(ARTICLES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -41,7 +46,7 @@ def article_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     )
 
 
-def change_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def change_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Change events arriving as Parquet files under ``path``."""
     return (
         spark.readStream.schema(CHANGES_SCHEMA)
@@ -265,7 +270,10 @@ def start_merge_changes(
 def _previous_state(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame | None:
     try:
         versions = spark.read.parquet(state_root)
-    except Exception:
+    except AnalysisException as error:
+        # Only a state that was never written is an empty one; any other failure must stop the batch.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     earlier = versions.where(F.col("batch") < batch_id)
     last = earlier.agg(F.max("batch")).first()[0]

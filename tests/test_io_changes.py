@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import data_root
+from data_folder import data_root
 from tagsift.operators.changes import change_state, merge_article_changes, merge_state, apply_state
 from tagsift.sources.csv import COUNT_RANKING_SCHEMA, read_articles_csv, read_csv, write_csv
 from tagsift.sources.tables import read_article_changes, read_articles

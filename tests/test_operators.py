@@ -142,3 +142,24 @@ def test_first_rows_is_the_ordered_prefix(spark):
     got = [r.article_id for r in first_rows(df, "article_id", 50).collect()]
     assert sorted(got) == sorted(ids)[:50]
     assert first_rows(df, "article_id", 5000).count() == len(ids)
+
+
+def test_a_long_chain_is_one_component(spark):
+    from tagsift.operators.pairs import connected_components
+
+    names = [f"t{i:04d}" for i in range(301)]
+    nodes = spark.createDataFrame([(n,) for n in [*names, "alone"]], "node string")
+    edges = spark.createDataFrame(list(zip(names[1:], names, strict=False)), "src string, dst string")
+    found = dict(connected_components(nodes, edges).collect())
+    assert found == {**dict.fromkeys(names, "t0000"), "alone": "alone"}
+
+
+def test_constant_column_has_no_correlation(spark):
+    from pyspark.sql import functions as F
+
+    from tagsift.operators.analysis import count_tfidf_correlation
+
+    rows = spark.range(149, numPartitions=3).select(
+        F.lit("a").alias("tag"), F.lit(7).alias("total_count"), (F.col("id") / 3).alias("total_tfidf")
+    )
+    assert count_tfidf_correlation(rows).first()["correlation"] is None

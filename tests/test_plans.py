@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_root
+from data_folder import data_root
 from tagsift.operators.analysis import rank_both
 from tagsift.operators.articles import prepare_articles, tagged_rows
 from tagsift.operators.ranking import rank_by_count, rank_by_tfidf

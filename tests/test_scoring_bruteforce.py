@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import parse, score, tokens
-from conftest import data_root
+from data_folder import data_root
 from tagsift.operators.analysis import rank_both
 from tagsift.operators.articles import prepare_articles, tagged_rows, term_counts, tokenize_articles
 from tagsift.operators.ranking import rank_by_count, rank_by_tfidf

@@ -76,7 +76,7 @@ def test_bucket_gram_in_small_blocks():
 
 
 def test_similarity_on_scored_corpus(spark):
-    from conftest import data_root
+    from data_folder import data_root
 
     from tagsift.operators.articles import prepare_articles
     from tagsift.operators.scoring import score_tags

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from tagsift.operators.articles import prepare_articles, tagged_rows
 from tagsift.operators.changes import merge_article_changes
 from tagsift.operators.scoring import raw_tag_word_stats

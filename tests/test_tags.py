@@ -69,3 +69,13 @@ def test_audit_and_ingest_reasons(spark):
         (7, True, None),
         (7, True, None),
     ]
+
+
+def test_surrogate_escapes_give_text(spark):
+    """Made-up literals with an escaped emoji, and with half of one."""
+    from pyspark.sql import functions as F
+
+    from tagsift.functions.tags import parse_tags
+
+    rows = spark.createDataFrame([(r"['\ud83d\ude00']",), (r"['a\ud83d']",)], "t string")
+    assert [r.tags for r in rows.select(parse_tags(F.col("t")).alias("p")).select("p.tags").collect()] == [["\U0001f600"], ["a\ufffd"]]

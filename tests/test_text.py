@@ -57,7 +57,7 @@ def test_stop_words_ignore_case_but_are_not_cleaned(spark):
 
 def test_clean_text_equals_its_steps_in_order(spark):
     """The reordered cleaning gives what lower-case, map, strip, collapse give."""
-    from conftest import data_root
+    from data_folder import data_root
 
     from tagsift.sources.tables import read_articles
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 from brute import parse
-from conftest import data_root
+from data_folder import data_root
 
 from tagsift.operators import analysis, tags
 from tagsift.operators.articles import prepare_articles
