@@ -32,6 +32,8 @@ MIN_PERCENT = 80
 COUNTERS = 2**16
 # Sets under one entry that are compared at a time; more are compared block by block.
 BLOCK_SETS = 2_000
+# From so many sets on, an entry is crowded: pairs are then looked for under the first such entry only.
+CROWDED_SETS = 50
 # 64-bit words of a sketch.
 SKETCH_WORDS = 8
 # Sets smaller than this index single shingles only.
@@ -82,17 +84,22 @@ def _signed(x: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, sketch``; equal sets have equal ids, and empty ones null.
+    """``doc_id, n_shingles, set_id, sketch, counts``; equal sets have equal ids, and empty ones null.
+
+    Each task adds one row that has ``counts`` only: how often shingles fell on each of COUNTERS counters.
 
     A bit of the sketch tells whether the shingles that hash to it are odd in number, so two sketches differ in
     no more bits than their sets do in members.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles = Shingler(width)
+        shingles, counts = Shingler(width), np.zeros(COUNTERS, np.int64)
+        columns = ["doc_id", "n_shingles", "set_id", "sketch", "counts"]
         for batch in batches:
             sets = [shingles(text or "") for text in batch["text"]]
             ids = [int(_signed(_mixed(s).sum(keepdims=True))[0]) if len(s) else None for s in sets]
+            members = np.concatenate([*sets, np.empty(0, np.uint64)]) % np.uint64(COUNTERS)
+            counts += np.bincount(members.astype(np.int64), minlength=COUNTERS)
             bits = 64 * SKETCH_WORDS
             odd = [np.bincount(s % np.uint64(bits), minlength=bits) % 2 for s in sets]
             yield pd.DataFrame(
@@ -101,27 +108,20 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                     "n_shingles": [len(s) for s in sets],
                     "set_id": pd.array(ids, "Int64"),
                     "sketch": [np.packbits(o.astype(np.uint8)).view(np.int64) for o in odd],
+                    "counts": None,
                 }
             )
+        yield pd.DataFrame([(None, None, None, None, counts)], columns=columns)
 
-    schema = "doc_id long, n_shingles long, set_id long, sketch array<long>"
+    schema = "doc_id long, n_shingles long, set_id long, sketch array<long>, counts array<long>"
     return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
-def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
+def shingle_frequencies(found: DataFrame) -> np.ndarray:
     """How often shingles occur, summed over those that share a counter."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles, counts = Shingler(width), np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            found = [shingles(text or "") % np.uint64(COUNTERS) for text in batch["text"]]
-            counts += np.bincount(np.concatenate([*found, np.empty(0, np.uint64)]).astype(np.int64), minlength=COUNTERS)
-        used = np.flatnonzero(counts)
-        yield pd.DataFrame({"counter": used, "n": counts[used]})
-
-    found = docs.select("text").mapInPandas(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    counted = found.select(F.posexplode("counts").alias("counter", "n")).where("n > 0")
     counts = np.zeros(COUNTERS, np.int64)
-    for counter, n in found.collect():
+    for counter, n in counted.groupBy("counter").agg(F.sum("n")).collect():
         counts[counter] = n
     return counts
 
@@ -166,7 +166,7 @@ def index_entries(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.
 
 
 def meeting_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs of unconnected sets that may be similar, each only under the first entry that both have.
+    """Pairs of unconnected sets that may be similar; of crowded entries, only the first that both have gives them.
 
     ``rows`` holds the sets of some entries' blocks (``low`` and ``high``, which may be the same block).
     """
@@ -221,8 +221,8 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
     that links lead to. Null texts and texts without words have no shingles and no links. Rows that
     repeat an id are linked like other rows; an empty table gives no rows.
     """
-    sets = checkpointed(shingle_sets(docs, width))
-    counts = shingle_frequencies(docs, width)
+    found = checkpointed(shingle_sets(docs, width))
+    sets, counts = found.where("counts is null").drop("counts"), shingle_frequencies(found.where("counts is not null"))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(width)
@@ -235,13 +235,10 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
                     rows.append((set_id, len(found), _signed(index_entries(found, counts, percent))))
             yield pd.DataFrame(rows, columns=["set_id", "n", "entries"])
 
-    entries = checkpointed(
-        docs.select("text")
-        .mapInPandas(index, "set_id long, n long, entries array<long>")
-        .select(F.explode("entries").alias("entry"), "set_id", "n")
-    )
+    indexed = docs.select("text").mapInPandas(index, "set_id long, n long, entries array<long>")
+    entries = checkpointed(indexed.dropDuplicates(["set_id"])).select(F.explode("entries").alias("entry"), "set_id", "n")
     several = entries.groupBy("entry").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    shared = entries.join(several.select("entry"), "entry").distinct()
+    shared = entries.join(several.select("entry"), "entry")
     holders = sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")
     )
@@ -260,15 +257,16 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
     tops = components(links).select(F.col("node").alias("set_id"), "component")
     grouped = shared.join(tops, "set_id", "left").withColumn("top", F.coalesce("component", "set_id")).drop("component")
     apart = grouped.groupBy("entry").agg(
-        F.min("top").alias("least"), F.max("top").alias("most"), F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks")
+        F.min("top").alias("least"), F.max("top").alias("most"), F.count("*").alias("sets")
     ).where("least < most")
-    still_open = checkpointed(grouped.join(apart.select("entry", "blocks"), "entry"))
-    of_set = still_open.groupBy("set_id").agg(F.collect_list("entry").alias("entries")).join(
+    still_open = checkpointed(grouped.join(apart.select("entry", "sets"), "entry"))
+    of_set = still_open.groupBy("set_id").agg(F.collect_list(F.when(F.col("sets") >= CROWDED_SETS, F.col("entry"))).alias("entries")).join(
         holders.select("set_id", "sketch"), "set_id"
     )
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     meetings = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
+        F.sequence(F.lit(0), blocks - 1),
         lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")),
     )
     tasks = 16 * shuffle_partitions(docs.sparkSession)
@@ -278,6 +276,7 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
         .select("entry", "set_id", "n", "top", "own", "sketch", "entries", F.inline(meetings))
         .groupBy(F.pmod(F.xxhash64("entry", "low", "high"), F.lit(tasks)))
         .applyInPandas(lambda rows: meeting_pairs(rows, percent), "a long, b long")
+        .distinct()
     )
     links = links.unionByName(_verified(checkpointed(rest), texts, width, percent))
 

@@ -56,7 +56,7 @@ class Lexicon:
     """
 
     weights: dict[str, float]
-    coefficients: tuple[float, float, float] = (-3.0, 1.0, 0.5)
+    coefficients: tuple[float, float, float] = (-2.5, 1.5, 0.5)
 
 
 SEED = Lexicon({f"{word} ": INSULT_WEIGHT for word in INSULTS})
