@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tagsift.llm.tables import shuffle_partitions
 from tagsift.operators.components import components
-from tagsift.sources.workspace import checkpointed
+from tagsift.sources.workspace import checkpointed, fresh_path
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -218,8 +218,8 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
 
     Documents are linked where ``100 * shared >= percent * all`` holds for their distinct shingles of
     ``width`` words; a text with fewer words is one shingle. ``component_id`` is the smallest ``doc_id``
-    that links lead to. Null texts and texts without words have no shingles and no links. Rows that
-    repeat an id are linked like other rows; an empty table gives no rows.
+    that links lead to. Null texts and texts without words have no shingles and no links. Repeated
+    rows each keep a row, but an id must stand for one text; an empty table gives no rows.
     """
     found = checkpointed(shingle_sets(docs, width))
     sets, counts = found.where("counts is null").drop("counts"), shingle_frequencies(found.where("counts is not null"))
@@ -237,16 +237,23 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
 
     indexed = docs.select("text").mapInPandas(index, "set_id long, n long, entries array<long>")
     entries = checkpointed(indexed.dropDuplicates(["set_id"])).select(F.explode("entries").alias("entry"), "set_id", "n")
-    several = entries.groupBy("entry").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    # Dealt out by entry once, for the counting and the join alike; both read the same columns.
+    entries = entries.repartition(shuffle_partitions(docs.sparkSession), "entry")
+    several = (
+        entries.groupBy("entry")
+        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.max("n").alias("most"))
+        .where("low < high and most > 0")
+    )
     shared = entries.join(several.select("entry"), "entry")
     holders = sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")
     )
     shared = checkpointed(shared)
     needed = shared.select("set_id").distinct().join(holders, "set_id").select("set_id", "doc_id")
-    texts = checkpointed(
-        docs.select("doc_id", "text").join(needed, "doc_id").dropDuplicates(["set_id"]).select("set_id", "text")
-    )
+    # As Parquet, which takes less room than a checkpoint. Repeated rows give a set several equal texts.
+    path = fresh_path(docs.sparkSession, "joined-texts")
+    docs.select("doc_id", "text").join(needed, "doc_id").select("set_id", "text").write.parquet(path)
+    texts = docs.sparkSession.read.parquet(path)
     # The pivot is the set with the smallest hash, so that a group's entries mostly have the same few pivots.
     one = F.struct("set_id", "n")
     pivots = shared.groupBy("entry").agg(F.min_by(one, F.xxhash64("set_id")).alias("pivot"))
