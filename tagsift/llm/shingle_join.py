@@ -259,7 +259,16 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
     pivots = shared.groupBy("entry").agg(F.min_by(one, F.xxhash64("set_id")).alias("pivot"))
     fits = 100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")
     met = shared.join(pivots, "entry").where((F.col("set_id") != F.col("pivot.set_id")) & fits)
-    links = _verified(met.select(F.col("pivot.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), texts, width, percent)
+    pairs = met.select(
+        F.col("pivot.set_id").alias("a"), F.col("set_id").alias("b"), (F.col("pivot.n") + F.col("n")).alias("total")
+    ).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(holders.select(F.col("set_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    # Of the members of both sets together, at most this share is in one of them only.
+    differing = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    bits = F.aggregate(differing, F.lit(0), lambda x, y: x + y)
+    pairs = pairs.where((100 + percent) * bits <= (100 - percent) * F.col("total")).select("a", "b")
+    links = _verified(pairs, texts, width, percent)
 
     tops = components(links).select(F.col("node").alias("set_id"), "component")
     grouped = shared.join(tops, "set_id", "left").withColumn("top", F.coalesce("component", "set_id")).drop("component")
