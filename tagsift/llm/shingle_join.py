@@ -195,8 +195,19 @@ def meeting_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs of sets ``a, b`` that are similar enough; ``texts`` has one text per set."""
+def _verified(pairs: DataFrame, docs: DataFrame, holders: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs of sets ``a, b`` that are similar enough; ``holders`` names a document for each set."""
+    spark = docs.sparkSession
+    for side in ("a", "b"):
+        pairs = pairs.join(holders.select(F.col("set_id").alias(side), F.col("doc_id").alias(f"doc_{side}")), side)
+    pairs = checkpointed(pairs.select("a", "b", "doc_a", "doc_b"))
+    # A written table has a known size: while these ids are few, Spark broadcasts them and moves no other text.
+    path = fresh_path(spark, "compared-ids")
+    pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct().write.parquet(path)
+    compared = docs.select("doc_id", "text").join(spark.read.parquet(path), "doc_id", "left_semi")
+    path = fresh_path(spark, "compared-texts")
+    compared.write.parquet(path)
+    texts = spark.read.schema(compared.schema).parquet(path)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(width)
@@ -209,7 +220,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
             yield batch.loc[good, ["a", "b"]]
 
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(f"doc_{side}"), F.col("text").alias(f"text_{side}")), f"doc_{side}")
     return checkpointed(pairs.select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long"))
 
 
@@ -249,11 +260,6 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")
     )
     shared = checkpointed(shared)
-    needed = shared.select("set_id").distinct().join(holders, "set_id").select("set_id", "doc_id")
-    # As Parquet, which takes less room than a checkpoint. Repeated rows give a set several equal texts.
-    path = fresh_path(docs.sparkSession, "joined-texts")
-    docs.select("doc_id", "text").join(needed, "doc_id").select("set_id", "text").write.parquet(path)
-    texts = docs.sparkSession.read.parquet(path)
     # The pivot is the set with the smallest hash, so that a group's entries mostly have the same few pivots.
     one = F.struct("set_id", "n")
     pivots = shared.groupBy("entry").agg(F.min_by(one, F.xxhash64("set_id")).alias("pivot"))
@@ -268,7 +274,7 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
     differing = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     bits = F.aggregate(differing, F.lit(0), lambda x, y: x + y)
     pairs = pairs.where((100 + percent) * bits <= (100 - percent) * F.col("total")).select("a", "b")
-    links = _verified(pairs, texts, width, percent)
+    links = _verified(pairs, docs, holders, width, percent)
 
     tops = components(links).select(F.col("node").alias("set_id"), "component")
     grouped = shared.join(tops, "set_id", "left").withColumn("top", F.coalesce("component", "set_id")).drop("component")
@@ -294,7 +300,7 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
         .applyInPandas(lambda rows: meeting_pairs(rows, percent), "a long, b long")
         .distinct()
     )
-    links = links.unionByName(_verified(checkpointed(rest), texts, width, percent))
+    links = links.unionByName(_verified(rest, docs, holders, width, percent))
 
     tops = components(links).select(F.col("node").alias("set_id"), "component")
     of_set = holders.join(tops, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
