@@ -22,9 +22,9 @@ SPREAD_BELOW_BYTES = 1 << 30
 
 
 def stop_word_list(stop_words: DataFrame | Iterable[str] | None) -> list[str]:
-    """Distinct stop words from a ``word`` column, or from any iterable of strings."""
+    """Distinct stop words from a ``word`` column or any iterable of strings; by default Spark's English list."""
     if stop_words is None:
-        return []
+        return StopWordsRemover.loadDefaultStopWords("english")
     if isinstance(stop_words, DataFrame):
         rows = stop_words.select("word").where(F.col("word").isNotNull()).distinct().collect()
         return sorted(r.word for r in rows)
@@ -140,11 +140,10 @@ def with_terms(df: DataFrame, tokens_col: str = "tokens", out: str = "terms") ->
 def term_counts(prepared: DataFrame, stop_words) -> DataFrame:
     """Bag of words per article: ``article_id``, ``word``, ``tf``.
 
-    Copies of an article share its ``article_id`` and are identical, so the
-    result keeps one row per (article_id, word). Counting happens inside each
-    row; only the final de-duplication of copies shuffles, on the (article,
-    word) key, after map-side de-duplication.
+    Copies of an article share its ``article_id`` and are identical, so one
+    of them is kept. Counting happens inside each row; the copies are dropped
+    while an article is still one row, before its words become rows.
     """
-    tokens = tokenize_articles(prepared, stop_words)
-    terms = explode_rows(with_terms(tokens), "terms", "t", "article_id")
-    return terms.select("article_id", "t.word", "t.tf").dropDuplicates(["article_id", "word"])
+    terms = with_terms(tokenize_articles(prepared, stop_words)).select("article_id", "terms")
+    once = explode_rows(terms.dropDuplicates(["article_id"]), "terms", "t", "article_id")
+    return once.select("article_id", "t.word", "t.tf")

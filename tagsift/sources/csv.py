@@ -40,7 +40,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def _restore_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
+        c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
             c = F.when(c == F.lit(_EMPTY_SENTINEL), F.lit("")).otherwise(c).alias(f.name)
         cols.append(c)
@@ -100,13 +100,22 @@ TAG_DISTRIBUTION_SCHEMA = T.StructType(
 
 
 def read_articles_csv(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
-    """Read an article export with the articles schema declared.
+    """Read an article export whose columns may stand in any order.
+
+    Columns are matched by the names in the header. Those that articles do not have are left out, and
+    those that the export lacks are null; without ``article_id``, a hash of the row is its id, so
+    copies of an article share one.
 
     Returns the rows and the number of rows that failed to parse; failed
     rows are kept (with nulls) and counted rather than silently dropped.
     """
     from tagsift.sources.tables import ARTICLES_SCHEMA
 
-    rows = checkpointed(read_csv(spark, path, ARTICLES_SCHEMA, keep_corrupt=True))
+    header = spark.read.options(**_COMMON).option("multiLine", "true").csv(path).columns
+    types = {f.name: f.dataType for f in ARTICLES_SCHEMA.fields}
+    schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header or types])
+    rows = checkpointed(read_csv(spark, path, schema, keep_corrupt=True))
     bad = rows.where(F.col(CORRUPT_COLUMN).isNotNull()).count()
-    return rows.drop(CORRUPT_COLUMN), bad
+    known = [c for c in types if c in schema.names]
+    lacking = {c: F.lit(None).cast(t) for c, t in types.items()} | {"article_id": F.xxhash64(*known)}
+    return rows.select(*[F.col(c) if c in known else lacking[c].alias(c) for c in types]), bad
