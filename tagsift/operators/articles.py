@@ -86,6 +86,18 @@ def with_cleaned(df: DataFrame, text_col: str = "text", out: str = "cleaned") ->
     return df.withColumn(out, clean_text(F.col(text_col)))
 
 
+def with_words(df: DataFrame, text_col: str = "text", out: str = "words") -> DataFrame:
+    """Add all words of the cleaned text, stop words included, in order."""
+    # The cleaned text gets its own column: tokenize reads it twice (the
+    # one-space test and the split), and an inlined expression would be
+    # cleaned twice, since common-subexpression elimination skips
+    # conditional branches. Catalyst keeps a projection that feeds a costly
+    # expression to two uses separate, so the text is cleaned once.
+    cleaned = "_cleaned"
+    staged = df.withColumn(cleaned, clean_text(F.col(text_col)))
+    return staged.withColumn(out, tokenize(F.col(cleaned))).drop(cleaned)
+
+
 def with_tokens(
     df: DataFrame,
     stop_words: DataFrame | Iterable[str] | None,
@@ -100,14 +112,7 @@ def with_tokens(
     """
     words = stop_word_list(stop_words)
     raw = "_raw_tokens"
-    # The cleaned text gets its own column: tokenize reads it twice (the
-    # one-space test and the split), and an inlined expression would be
-    # cleaned twice, since common-subexpression elimination skips
-    # conditional branches. Catalyst keeps a projection that feeds a costly
-    # expression to two uses separate, so the text is cleaned once.
-    cleaned = "_cleaned"
-    staged = df.withColumn(cleaned, clean_text(F.col(text_col)))
-    staged = staged.withColumn(raw, tokenize(F.col(cleaned))).drop(cleaned)
+    staged = with_words(df, text_col, raw)
     remover = StopWordsRemover(
         inputCol=raw, outputCol=out, stopWords=words, caseSensitive=False, locale="en_US"
     )

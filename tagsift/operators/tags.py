@@ -8,7 +8,7 @@ together count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsift.functions.arrays import explode_rows
@@ -102,6 +102,38 @@ def article_tags(prepared: DataFrame) -> DataFrame:
     return explode_rows(article_tag_sets(prepared), "tags", "tag", "article_id")
 
 
+def tag_spellings(tagged: DataFrame) -> DataFrame:
+    """``tag, agreed``: every spelling as parsed, with the one that stands for all that differ by case or blanks.
+
+    Runs of white space count as one space, and none at the ends. The agreed spelling is the most
+    used form after that, the smallest by code point among equals. Null and blank tags have none.
+    """
+    form = F.trim(F.regexp_replace("tag", r"[ \t\n\x0B\f\r\u00A0]+", " "))
+    counts = tagged.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    forms = counts.withColumn("form", form).where("form != ''").withColumn("folded", fold_tag(F.col("form")))
+    used = forms.groupBy("folded", "form").agg(F.sum("n").alias("n"))
+    agreed = used.groupBy("folded").agg(F.min(F.struct(-F.col("n"), "form")).getField("form").alias("agreed"))
+    return forms.join(agreed, "folded").select("tag", "agreed")
+
+
+def unify_tags(prepared: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``article_id, tags``: each row's tags in their agreed spellings, in order of first appearance, each once.
+
+    Spellings are looked up once per distinct tag list, so repeated rows stay apart without row numbers.
+    """
+    lists = prepared.select(F.col("tags").alias("given")).distinct()
+    each = lists.select("given", F.posexplode("given").alias("at", "tag")).join(spellings, "tag")
+    placed = each.groupBy("given").agg(F.array_sort(F.collect_list(F.struct("at", "agreed"))).alias("found"))
+    unified = placed.select("given", F.array_distinct("found.agreed").alias("unified"))
+    rows = prepared.select("article_id", F.col("tags").alias("given")).join(unified, "given", "left")
+    return rows.select("article_id", F.coalesce("unified", F.array().cast("array<string>")).alias("tags"))
+
+
+def utc_day(time: Column) -> Column:
+    """The UTC calendar day, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
 def tag_trend_by_month(prepared: DataFrame) -> DataFrame:
     """``tag, month, tagged_rows, previous_rows, change`` per lower-cased tag and month.
 
@@ -115,11 +147,7 @@ def tag_trend_by_month(prepared: DataFrame) -> DataFrame:
     """
     dated = prepared.where(F.col("published").isNotNull()).select("tags", "published")
     rows = explode_rows(dated, "tags", "tag", "published")
-    # The UTC calendar day, whatever the session time zone.
-    day = F.date_from_unix_date(
-        F.floor(F.unix_micros(F.col("published")) / F.lit(86_400_000_000)).cast("int")
-    )
-    month = F.trunc(day, "month")
+    month = F.trunc(utc_day(F.col("published")), "month")
     counts = rows.groupBy(fold_tag(F.col("tag")).alias("tag"), month.alias("month")).agg(
         F.count(F.lit(1)).alias("tagged_rows")
     )

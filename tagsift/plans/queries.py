@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsift.operators import analysis, approx, audit, changes, pairs, recommend, tags, topics
+from tagsift.operators import analysis, approx, audit, changes, movement, pairs, phrases, recommend, tags, topics
 from tagsift.operators.articles import (
     parsed_tags,
     prepare_articles,
@@ -136,6 +136,23 @@ def tags_per_article_histogram_query(spark: SparkSession, data_dir: str) -> Data
 # Tags ----------------------------------------------------------------------
 
 
+def unify_tag_spellings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags in one agreed spelling each; writes the table of spellings."""
+    prepared = _prepared(spark, data_dir)
+    path = fresh_path(spark, "tags", "spellings")
+    tags.tag_spellings(tagged_rows(prepared)).write.parquet(path)
+    return tags.unify_tags(prepared, spark.read.parquet(path))
+
+
+def rising_words_per_tag_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = prepare_articles(read_articles(spark, data_dir), keep=["published"])
+    return movement.rising_words(prepared, read_stop_words(spark, data_dir))
+
+
+def tag_phrases_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phrases.tag_phrases(_prepared(spark, data_dir), read_stop_words(spark, data_dir))
+
+
 def tag_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return _distribution(spark, data_dir)
 
@@ -284,6 +301,19 @@ def refresh_scores_after_changes_query(spark: SparkSession, data_dir: str) -> Da
     )
 
 
+def ranking_changes_after_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-10 words that enter, leave or change place once the change feed is applied."""
+    articles, feed = read_articles(spark, data_dir), read_article_changes(spark, data_dir)
+    stop_words = read_stop_words(spark, data_dir)
+
+    def ranked(changed: DataFrame) -> DataFrame:
+        current = changes.merge_article_changes(articles, changed)
+        return analysis.rank_both(score_tags(prepare_articles(current), stop_words).stats)
+
+    # An empty feed leaves each article once, as the merge does.
+    return movement.ranking_changes(ranked(feed.where(F.lit(False))), ranked(feed))
+
+
 def report_csv_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full count ranking as CSV and read it back with its schema."""
     _, scores = _scores(spark, data_dir)
