@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagsift.functions.tags import LIST, TUPLE, parse_tags
+from tagsift.sources.workspace import fresh_path
 
 NULL_TEXT, NULL_TAGS, EMPTY = "null_text", "null_tags", "empty"
 
@@ -100,10 +101,9 @@ def first_rows(df: DataFrame, order_by: str = "article_id", n: int = 5000) -> Da
 def duplicate_texts(articles: DataFrame) -> DataFrame:
     """Texts found under two or more article ids: ``text, article_ids, id_count, row_count``.
 
-    A first pass groups only 128-bit text hashes (two independent 64-bit
-    hashes) and ids, so candidate duplicates are found without shuffling any
-    text. Only rows of candidate groups carry their text into the final
-    grouping, which compares texts exactly.
+    A first pass groups only text hashes (96 bits) and ids, so candidates are found without moving any
+    text. They are written as a table, whose size Spark knows: while they are few they are broadcast, and
+    only the texts of candidate groups reach the final grouping, which compares texts exactly.
     """
     keyed = articles.where(F.col("text").isNotNull()).select(
         F.xxhash64("text").alias("_h1"), F.hash("text").alias("_h2"), "text", "article_id"
@@ -114,7 +114,9 @@ def duplicate_texts(articles: DataFrame) -> DataFrame:
         .where(F.col("_ids") >= 2)
         .select("_h1", "_h2")
     )
-    rows = keyed.join(candidates, ["_h1", "_h2"], "left_semi")
+    path = fresh_path(articles.sparkSession, "duplicate-hashes")
+    candidates.write.parquet(path)
+    rows = keyed.join(articles.sparkSession.read.parquet(path), ["_h1", "_h2"], "left_semi")
     groups = rows.groupBy("_h1", "_h2", "text").agg(
         F.array_sort(F.collect_set("article_id")).alias("article_ids"),
         F.count(F.lit(1)).alias("row_count"),

@@ -25,7 +25,6 @@ df, idf, both scores) is derived from that one aggregate.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -153,11 +152,6 @@ def vocabulary_table(scores: TagScores) -> DataFrame:
     return scores.vocabulary.select("word_index", "word", "corpus_count")
 
 
-def idf_value(n_docs: int, df: int) -> float:
-    """Smoothed IDF of a word found in ``df`` of ``n_docs`` documents."""
-    return math.log((n_docs + 1) / (df + 1))
-
-
 def doc_tfidf(prepared: DataFrame, stop_words, scores: TagScores) -> DataFrame:
     """``article_id, tag, word, tf, tfidf`` per tagged row and scored word (idf > 0).
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -540,18 +541,32 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.labelled_articles(tokens, tags.article_tag_sets(prepared))
 
 
+def _recommender_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the model trained on exactly these articles and stop words is kept."""
+
+    def content(table: DataFrame, *columns: str) -> str:
+        # Remainders keep the sum of any table's hashes within a long.
+        found = table.agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64(*columns), F.lit(2**31 - 1)))).first()
+        return f"{found[0]}-{found[1] or 0}"
+
+    articles = content(read_articles(spark, data_dir), "article_id", "text", "tags")
+    return work_path(spark, "models", f"tag_recommender-{articles}-{content(read_stop_words(spark, data_dir), 'word')}")
+
+
 def train_tag_recommender_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tag model on 90% of articles, save it, and predict the held-out tenth."""
     labelled = checkpointed(_labelled(spark, data_dir))
     train, test = recommend.split_holdout(labelled)
     model = recommend.fit_recommender(train)
-    model.write().overwrite().save(work_path(spark, "models", "tag_recommender"))
+    path = _recommender_path(spark, data_dir)
+    model.write().overwrite().save(path)
     predictions = checkpointed(recommend.predict_tags(model, test))
     quality = recommend.precision_at_k(predictions, test).withColumn("model", F.lit("complement_naive_bayes"))
     baseline = recommend.baseline_precision(train, test).withColumn("model", F.lit("most_frequent"))
     metrics = quality.unionByName(baseline)
-    metrics.write.mode("overwrite").parquet(work_path(spark, "models", "tag_recommender_metrics"))
-    for row in spark.read.parquet(work_path(spark, "models", "tag_recommender_metrics")).collect():
+    # Written last, so a model with metrics is complete.
+    metrics.write.mode("overwrite").parquet(f"{path}-metrics")
+    for row in spark.read.parquet(f"{path}-metrics").collect():
         log.warning("precision@3 %s: %.4f over %d articles", row.model, row.precision or 0.0, row.articles)
     return predictions
 
@@ -560,12 +575,14 @@ def recommend_tags_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest tags for articles whose latest change is an upsert with text."""
     from pyspark.ml import PipelineModel
 
-    path = work_path(spark, "models", "tag_recommender")
+    path = _recommender_path(spark, data_dir)
     try:
-        model = PipelineModel.load(path)
-    except Exception:
+        spark.read.parquet(f"{path}-metrics")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         train_tag_recommender_query(spark, data_dir)
-        model = PipelineModel.load(path)
+    model = PipelineModel.load(path)
     changed = changes.upserted_articles(
         read_articles(spark, data_dir), read_article_changes(spark, data_dir)
     )
