@@ -3,91 +3,143 @@
 Each source's rows form blocks. In an order of slots, one block each, a source of weight w may
 place its j-th block (from 0) from slot j / w on (its release) and must place it before slot
 (j + 1) / w (its deadline). Serving the released block with the earliest deadline keeps
-every source within one block of its target weight at every point of the order. Whole-number shares make
-the order periodic, so one period per set of active sources is worked out, and tasks place
-the blocks. When a source runs out, the others go on with their weights in the same relation.
+every source within one block of its target weight at every point of the order. How many blocks of each
+source come before a slot follows from the releases and deadlines around it, so tasks
+work out ranges of slots side by side. When a source runs out, the others go on with their weights in
+the same relation.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
+from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagsift.llm.numbering import numbered
+from tagsift.llm.tables import shuffle_partitions
 
 BLOCK_ROWS = 16
-# Slots of a period; shares are whole numbers of these, at least one per source.
-PERIOD = 1_000
+# Slots that a task works out at a time.
+RANGE_SLOTS = 100_000
 # Weights default to the source's size to this power, which favours small sources.
 SIZE_POWER = 0.7
 
 
-def whole_shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Shares of ``period`` (or of one slot per source, where that is more) that add up to it."""
-    period, total = max(period, len(weights)), sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: Fraction(w) / Fraction(total) * spare for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: period - sum(shares.values())]:
-        shares[s] += 1
+def whole_shares(weights: Mapping[str, float], slots: int) -> dict[str, int]:
+    """Weights as whole numbers whose products with slots fit 64 bits.
+
+    Each is exact to one part in 2^61 / ``slots`` of the sum, which over all ``slots`` moves
+    a source by ``slots``^2 / 2^61 blocks: less than a millionth of one for a million slots.
+    """
+    parts, total = 2**61 // slots, sum(map(Fraction, weights.values()))
+    shares, upto, given = {}, Fraction(0), 0
+    for s, w in weights.items():
+        upto += Fraction(w)
+        edge = round(upto / total * parts)
+        shares[s], given = max(1, edge - given), edge
     return shares
 
 
-def one_period(shares: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of each source's blocks in a period, earliest deadline first among released blocks."""
-    period = sum(shares.values())
-    waiting = [(0, -(-period // n), s, 0) for s, n in sorted(shares.items())]
+def placed_before(shares: Mapping[str, int], slot: int) -> dict[str, int]:
+    """How many blocks of each source come before ``slot``.
+
+    All blocks due by then do. Of the others, at most one per source is released; leaving out those
+    with the latest deadlines, the slots that would stay idle are those that the ones left out fill.
+    """
+    total = sum(shares.values())
+    released = {s: -(-slot * n // total) for s, n in shares.items()}
+    due = {s: -(-released[s] * total // n) for s, n in shares.items()}
+    early = sorted(((due[s], s) for s in shares if due[s] > slot), reverse=True)
+    if not slot or not early:
+        return released
+    begins = {s: (released[s] - 1) * total // shares[s] for _, s in early}
+    start = min(begins.values()) + 1
+    # Blocks released before each slot from ``start`` to ``slot``, less the slots before it.
+    arrivals = np.zeros(slot - start + 1, np.int64)
+    for s, n in shares.items():
+        first = -(-start * n // total)
+        arrivals[0] += first
+        at = np.arange(first, released[s], dtype=np.int64) * total // n
+        arrivals += np.bincount(at - start + 1, minlength=len(arrivals))
+    spare = np.cumsum(arrivals) - np.arange(start, slot + 1)
+    idle = 0
+    for _, s in early:
+        later = spare[begins[s] + 1 - start :]
+        later -= 1
+        if -later.min() > idle:
+            idle += 1
+        else:
+            released[s] -= 1
+    return released
+
+
+def serve(shares: Mapping[str, int], slot: int) -> Iterator[tuple[str, int, int, int]]:
+    """Source, block, release and deadline of each slot from ``slot`` on."""
+    total = sum(shares.values())
+
+    def block(s: str, j: int) -> tuple[int, int, str, int]:
+        return j * total // shares[s], -(-(j + 1) * total // shares[s]), s, j
+
+    waiting = [block(s, j) for s, j in placed_before(shares, slot).items()]
     heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in shares}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, deadline, s, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, s, j))
-        _, s, j = heapq.heappop(ready)
-        slots[s].append(slot)
-        if j + 1 < shares[s]:
-            heapq.heappush(waiting, ((j + 1) * period // shares[s], -(-(j + 2) * period // shares[s]), s, j + 1))
-    return slots
-
-
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float], period: int = PERIOD) -> list[tuple]:
-    """Rows ``(source, first, last, begin, period, slots)``, one per source and phase.
-
-    A phase starts at slot ``begin`` and lasts until a source runs out. In it the source places its
-    blocks ``first`` to ``last - 1``, at ``slots`` of each period.
+    ready: list[tuple[int, str, int, int]] = []
+    for at in count(slot):
+        while waiting and waiting[0][0] <= at:
+            release, deadline, s, j = heapq.heappop(waiting)
+            heapq.heappush(ready, (deadline, s, j, release))
+        deadline, s, j, release = heapq.heappop(ready)
+        yield s, j, release, deadline
+        heapq.heappush(waiting, block(s, j + 1))
+
+
+def phases(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple[int, int, dict[str, int], dict[str, int]]]:
+    """Rows ``(begin, length, shares, placed)``, one for each set of sources that have blocks left.
+
+    A phase starts at slot ``begin`` and lasts until a source runs out; ``placed`` counts each source's blocks before it.
     """
-    left = {s: n for s, n in blocks.items() if n}
+    left = {s: n for s, n in sorted(blocks.items()) if n}
     begin, rows = 0, []
     while left:
-        slots = one_period(whole_shares({s: weights[s] for s in left}, period))
-        size = sum(map(len, slots.values()))
-
-        def slot_of(s: str, j: int) -> int:
-            return j // len(slots[s]) * size + slots[s][j % len(slots[s])]
-
-        length = 1 + min(slot_of(s, n - 1) for s, n in left.items())
-        for s in list(left):
-            used = length // size * len(slots[s]) + sum(x < length % size for x in slots[s])
-            first = blocks[s] - left[s]
-            rows.append((s, first, first + used, begin, size, slots[s]))
-            left[s] -= used
-            if not left[s]:
-                del left[s]
+        shares = whole_shares({s: weights[s] for s in left}, sum(left.values()))
+        total = sum(shares.values())
+        # No source places its last block before that is released.
+        length = min((n - 1) * total // shares[s] for s, n in left.items())
+        for s, j, _, _ in serve(shares, length):
+            length += 1
+            if j + 1 == left[s]:
+                break
+        rows.append((begin, length, shares, {s: blocks[s] - n for s, n in left.items()}))
+        used = placed_before(shares, length)
+        left = {s: n - used[s] for s, n in left.items() if n > used[s]}
         begin += length
     return rows
 
 
+def _slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The blocks of each range of slots."""
+    for batch in batches:
+        for begin, first, stop, names, shares, placed in batch.itertuples(index=False, name=None):
+            before = dict(zip(names, map(int, placed), strict=True))
+            served = serve(dict(zip(names, map(int, shares), strict=True)), first)
+            rows = [
+                (s, before[s] + j, begin + release, begin + deadline, begin + slot)
+                for slot, (s, j, release, deadline) in zip(range(first, stop), served)
+            ]
+            yield pd.DataFrame(rows, columns=["of", "nth", "release", "deadline", "slot"])
+
+
 def mix_sources(
     rows: DataFrame,
     weights: Mapping[str, float] | None = None,
     order: str = "doc_id",
     block_rows: int = BLOCK_ROWS,
-    period: int = PERIOD,
+    range_slots: int = RANGE_SLOTS,
 ) -> DataFrame:
     """``row, block, release, deadline, slot, position`` for every row of ``rows``.
 
@@ -95,7 +147,7 @@ def mix_sources(
     formed in the order of a hash of the column ``order``. ``weights`` maps sources to positive weights;
     sources it lacks, and all by default, weigh their number of rows to the power SIZE_POWER. Rows
     without a source form a source of their own. No row is dropped or repeated, repeated rows
-    are kept, and an empty table gives no rows. The driver holds one period per source that runs out.
+    are kept, and an empty table gives no rows. The driver holds the shares of each phase.
     """
     spark = rows.sparkSession
     # A leading sign keeps a null source apart from an empty name.
@@ -103,25 +155,29 @@ def mix_sources(
     held = rows.select(F.struct("*").alias("row")).withColumn("group", group)
     sizes = {r["group"]: r["n"] for r in held.groupBy("group").agg(F.count("*").alias("n")).collect()}
     given = {f"={s}": w for s, w in (weights or {}).items()}
-    plan = schedule(
+    plan = phases(
         {s: -(-n // block_rows) for s, n in sizes.items()},
         {s: given.get(s, n**SIZE_POWER) for s, n in sizes.items()},
-        period,
     )
-    phases = spark.createDataFrame(
-        plan, "of string, first long, last long, begin long, period long, slots array<int>"
+    ranges = (
+        spark.createDataFrame(
+            [(begin, length, list(shares), list(shares.values()), list(placed.values())) for begin, length, shares, placed in plan],
+            "begin long, length long, names array<string>, shares array<long>, placed array<long>",
+        )
+        .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_slots).cast("long"))))
+        .select("begin", "first", F.least("length", F.col("first") + range_slots).alias("stop"), "names", "shares", "placed")
+        .repartition(shuffle_partitions(spark))
     )
+    slots = ranges.mapInPandas(_slots, "of string, nth long, release long, deadline long, slot long")
     ranked = numbered(held, "group", F.struct(F.xxhash64(f"row.{order}"), F.col(f"row.{order}")))
     blocks = ranked.withColumn("block", F.floor(F.col("index") / block_rows))
-    here = (F.col("group") == F.col("of")) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("last"))
-    nth, share = F.col("block") - F.col("first"), F.size("slots")
-    slot = F.col("begin") + F.floor(nth / share) * F.col("period") + F.get("slots", (nth % share).cast("int"))
-    placed = blocks.join(F.broadcast(phases), here).withColumn("slot", slot)
-    return placed.select(
+    # The slots grow with the rows, which their plan does not show, so they must not be broadcast.
+    here = (F.col("group") == F.col("of")) & (F.col("block") == F.col("nth"))
+    return blocks.join(slots.hint("merge"), here).select(
         "row",
         "block",
-        (F.col("begin") + F.floor(nth * F.col("period") / share)).alias("release"),
-        (F.col("begin") + F.ceil((nth + 1) * F.col("period") / share)).alias("deadline"),
+        "release",
+        "deadline",
         "slot",
         (F.col("slot") * block_rows + F.col("index") % block_rows).alias("position"),
     )
