@@ -11,6 +11,7 @@ a sequence; ranks and places of the documents themselves are worked out in tasks
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -41,7 +42,8 @@ class WordTokenizer(dict):
 
     A piece always ends before a space that follows a visible character or precedes one, so
     words between single spaces can be tokenised apart and remembered. Texts in which a space
-    stands inside a longer run of white space are tokenised as they are.
+    stands inside a longer run of white space are tokenised as they are. Tokens that the tokenizer's JSON
+    file adds to the ranks, such as ``<|endoftext|>``, are single ids wherever a text holds them.
     """
 
     def __init__(self, path: str):
@@ -53,6 +55,14 @@ class WordTokenizer(dict):
         # Takes what it is given as one piece, which a space and letters are.
         self.one_piece = tiktoken.Encoding("piece", pat_str=r"[^\n]+", mergeable_ranks=ranks, special_tokens={})
         self.inner_space = re.compile(r" (?!\S)(?<=\s )")
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+            added = json.load(file)["added_tokens"]
+        if any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self.added = {token["content"]: array("I", [token["id"]]).tobytes() for token in added}
+        # Of tokens that begin at one place, the longest counts.
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.any_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
 
     def __missing__(self, word: str) -> bytes:
         encoding = self.one_piece if word.isalpha() else self.any_text
@@ -61,6 +71,13 @@ class WordTokenizer(dict):
 
     def ids(self, text: str) -> bytes:
         """The text's ids as unsigned 32-bit numbers."""
+        if any(token in text for token in self.added):
+            parts = self.any_added.split(text)
+            return b"".join(self.added[part] if i % 2 else self.plain_ids(part) for i, part in enumerate(parts))
+        return self.plain_ids(text)
+
+    def plain_ids(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         if self.inner_space.search(text):
             return array("I", self.any_text.encode_ordinary(text)).tobytes()
         if len(self) > REMEMBERED_WORDS:
@@ -76,7 +93,7 @@ def default_tokenizer() -> str:
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each document's tokens, cut where longer than ``capacity``.
 
-    ``tokenizer`` is a rank file that every executor has. A document is its text's ids and one
+    ``tokenizer`` is a rank file that every executor has, with the tokenizer's JSON file beside it. A document is its text's ids and one
     end-of-document id. All pieces but the first are full. ``ids_crc32`` is the CRC-32 of a piece's ids as
     little-endian unsigned 32-bit numbers.
     """
