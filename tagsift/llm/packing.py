@@ -6,6 +6,8 @@ and gives each the smallest gap that holds it (the gap's successor in sorted ord
 documents that want the same gaps are served by their rank, and the gaps shrink before
 the next round. Rounds run over counts per length, a table never longer than
 a sequence; ranks and places of the documents themselves are worked out in tasks.
+
+Documents in a given order are packed stretch by stretch, so that the sequences keep that order.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +37,11 @@ TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words whose ids a worker remembers, about 200 bytes each.
 REMEMBERED_WORDS = 800_000
+# Places of an order that are packed together: enough to fill sequences, few enough to keep the order.
+STRETCH = 4096
 
-PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES_SCHEMA = "doc_id string, piece int, start long, length long, ids_crc32 long, place long"
+PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
 
 class WordTokenizer(dict):
@@ -90,12 +97,14 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32``: each document's tokens, cut where longer than ``capacity``.
+def token_pieces(
+    docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS, order: str | None = None
+) -> DataFrame:
+    """``doc_id, piece, start, length, ids_crc32, place``: each document's tokens, cut where longer than ``capacity``.
 
     ``tokenizer`` is a rank file that every executor has, with the tokenizer's JSON file beside it. A document is its text's ids and one
     end-of-document id. All pieces but the first are full. ``ids_crc32`` is the CRC-32 of a piece's ids as
-    little-endian unsigned 32-bit numbers.
+    little-endian unsigned 32-bit numbers. ``place`` is the document's value of the column ``order``.
     """
     path = tokenizer or default_tokenizer()
 
@@ -104,16 +113,19 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
         end = array("I", [END_OF_DOCUMENT]).tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in batch.itertuples(index=False, name=None):
+            for doc_id, text, place in batch.itertuples(index=False, name=None):
                 tokens = tokenize.ids(text or "") + end
                 start, n = 0, len(tokens) // 4
                 stop = n % capacity or capacity
                 for piece in range(-(-n // capacity)):
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(tokens[4 * start : 4 * stop])))
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(tokens[4 * start : 4 * stop]), place))
                     start, stop = stop, stop + capacity
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pd.DataFrame(rows, columns=[*PIECE_COLUMNS, "place"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECES_SCHEMA)
+    # As text, since pandas turns whole numbers into inexact ones where some are null.
+    place = F.col(order).cast("long") if order else F.lit(0).cast("long")
+    pieces = docs.select(F.col("doc_id").cast("string"), "text", place.alias("place")).mapInPandas(run, PIECES_SCHEMA)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -164,7 +176,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE
     ranked by a hash of their id, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    pieces = checkpointed(token_pieces(docs, tokenizer, capacity))
+    pieces = checkpointed(token_pieces(docs, tokenizer, capacity).select(PIECE_COLUMNS))
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = spark.createDataFrame(
         best_fit(counts, capacity), "length long, first long, last long, sequence long, each long, begin long"
@@ -182,3 +194,45 @@ def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE
         (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
         (F.col("begin") + nth % F.col("each") * F.col("p.length")).alias("offset"),
     )
+
+
+def _pack_stretch(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
+    """One stretch's pieces with ``sequence`` (from 0) and ``offset``, sequences in the order of their first pieces."""
+    pieces = pieces.sort_values(["place", "piece"], ignore_index=True)
+    of_length = pieces.groupby("length").indices
+    sequence, offset = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+    for length, first, last, begin, each, at in best_fit({n: len(rows) for n, rows in of_length.items()}, capacity):
+        rows, nth = of_length[length][first:last], np.arange(last - first)
+        sequence[rows], offset[rows] = begin + nth // each, at + nth % each * length
+    # Pieces are in order, so the sequences' first pieces are met in the order that numbers them.
+    numbers = np.zeros(sequence.max() + 1, np.int64)
+    numbers[sequence[offset == 0]] = np.arange(len(numbers))
+    return pieces.assign(sequence=numbers[sequence], offset=offset)
+
+
+def pack_in_order(
+    docs: DataFrame, order: str, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS, stretch: int = STRETCH
+) -> DataFrame:
+    """The columns of ``pack``, with sequences that follow the documents' order.
+
+    ``order`` is a column of whole numbers from 0 on, about one per document. Documents whose numbers lie in one
+    stretch of ``stretch`` share sequences with each other only, and the stretches' sequences follow each other.
+    """
+    spark = docs.sparkSession
+    pieces = token_pieces(docs, tokenizer, capacity, order)
+    # As text, for the same reason as before tokenising.
+    pieces = pieces.withColumn("doc_id", F.col("doc_id").cast("string")).withColumn("stretch", F.floor(F.col("place") / stretch))
+    placed = checkpointed(
+        pieces.groupBy("stretch").applyInPandas(
+            lambda rows: _pack_stretch(rows, capacity), f"{PIECES_SCHEMA}, stretch long, sequence long, offset long"
+        )
+    )
+    sizes = sorted(placed.groupBy("stretch").agg(F.max("sequence") + 1).collect())
+    begins = accumulate((n for _, n in sizes), initial=0)
+    table = spark.createDataFrame([(s, b) for (s, _), b in zip(sizes, begins)], "stretch long, begin long")
+    return placed.join(F.broadcast(table), "stretch").select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        *PIECE_COLUMNS[1:],
+        (F.col("begin") + F.col("sequence")).alias("sequence_id"),
+        "offset",
+    )
