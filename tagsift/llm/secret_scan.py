@@ -61,8 +61,8 @@ def scan_versions(docs: DataFrame, ledger: str | None = None, rule_version: str
 
     ``ledger`` is a folder in storage that all executors share; what is scanned is added to it, so a
     later call with the same folder skips it. Without one, a new ledger is begun. A null text counts as
-    empty. Rows that repeat an id are versions of one document and each keeps a row; an empty table
-    gives no rows.
+    empty. Rows that repeat an id are versions of one document and each keeps a row, as do
+    rows without an id; an empty table gives no rows.
     """
     spark = docs.sparkSession
     ledger = ledger or fresh_path(spark, "secret-ledger")
@@ -74,10 +74,12 @@ def scan_versions(docs: DataFrame, ledger: str | None = None, rule_version: str
     # An empty append first: the ledger can then be read whether or not it is new.
     spark.createDataFrame([], schema).write.mode("append").parquet(ledger)
     seen = spark.read.schema(schema).parquet(ledger).where(F.col("rule_version") == rule_version)
-    unseen = holders.join(seen.select("blob"), "blob", "left_anti")
+    unseen = holders.join(seen.select("blob"), "blob", "left_anti").alias("u")
+    # Documents without an id hold texts too.
+    holds = F.col("t.doc_id").eqNullSafe(F.col("u.doc_id")) & (blob == F.col("u.blob"))
     scanned = (
-        texts.join(unseen, "doc_id")
-        .where(blob == F.col("blob"))
+        texts.alias("t")
+        .join(unseen, holds)
         .select("blob", F.lit(rule_version).alias("rule_version"), secret_spans(F.col("text")).alias("spans"))
         .dropDuplicates(["blob"])
     )
