@@ -1,7 +1,7 @@
 """URL filter: host and path rules first, then a weighted vocabulary.
 
-The vocabulary has strict terms, one of which rejects a URL, and soft terms,
-which reject it once several different ones occur. An Aho-Corasick automaton
+The vocabulary has strict terms, one of which rejects a URL wherever it stands, and soft
+terms, which reject it once several different ones occur in host and path. An Aho-Corasick automaton
 finds all terms in one pass; a hit counts only between characters that are
 neither ASCII letters nor digits, so "ass" does not match in "glass".
 """
@@ -15,12 +15,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One of these in a host or path rejects the URL.
+# One of these in a host, path, query string or fragment rejects the URL.
 STRICT_TERMS = (
     "camgirl", "camgirls", "casino", "casinos", "cialis", "escort", "escorts", "hentai", "malware",
     "porn", "porno", "phishing", "sex", "spam", "viagra", "warez", "xxx",
 )
-# These reject the URL once MIN_SOFT_TERMS different ones occur.
+# These reject the URL once MIN_SOFT_TERMS different ones occur in host and path.
 SOFT_TERMS = (
     "ad", "ads", "adult", "bet", "bets", "betting", "bonus", "buy", "cheap", "click", "cracked", "dating",
     "deal", "deals", "discount", "farm", "free", "gambling", "hot", "jackpot", "keygen", "loan", "loans",
@@ -52,9 +52,14 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_rest(url: Column) -> Column:
+    """Query string and fragment, with the sign in front; empty where there is no ``://``."""
+    return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^?#]*((?s:.*))", 1), F.lit(""))
+
+
 def _vocabulary_hits(strict: Sequence[str], soft: Sequence[str]):
     @F.pandas_udf("strict_terms int, soft_terms int")
-    def hits(addresses: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def hits(addresses: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         import ahocorasick
 
         words = ahocorasick.Automaton()
@@ -67,11 +72,16 @@ def _vocabulary_hits(strict: Sequence[str], soft: Sequence[str]):
             around = text[max(0, start - 1) : start] + text[end : end + 1]
             return not any(c.isascii() and c.isalnum() for c in around)
 
-        for series in addresses:
+        for series, rests in addresses:
             rows = []
-            for address in series:
-                text = unquote(address or "").lower()
-                found = {hit for end, hit in words.iter(text) if bounded(text, end + 1 - len(hit[1]), end + 1)}
+            for address, rest in zip(series, rests, strict=True):
+                address = unquote(address).lower()
+                text = address + unquote(rest).lower()
+                found = {
+                    (strict, term)
+                    for end, (strict, term) in words.iter(text)
+                    if (strict or end < len(address)) and bounded(text, end + 1 - len(term), end + 1)
+                }
                 n_strict = sum(kind for kind, _ in found)
                 rows.append((n_strict, len(found) - n_strict))
             yield pd.DataFrame(rows, columns=["strict_terms", "soft_terms"])
@@ -89,13 +99,14 @@ def judge_urls(
     """``page_id, host, path, rule, verdict, strict_terms, soft_terms`` for every row of ``pages``.
 
     The longest fitting rule decides (``rule`` is its host and path prefix). Without one,
-    the vocabulary decides over host and path: ``block`` on one strict term or on
-    ``min_soft`` different soft terms, else ``allow``. A null URL, or one without ``://``, has an
+    the vocabulary decides: ``block`` on one strict term anywhere behind ``://`` or on
+    ``min_soft`` different soft terms in host and path, else ``allow``. A null URL, or one without ``://``, has an
     empty host and path, fits no rule and is allowed. Repeated rows are judged each by itself;
     other columns of ``pages`` are not read.
     """
-    parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    terms = _vocabulary_hits(strict, soft)(F.concat("host", "path"))
+    url = F.col("url")
+    parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), url_rest(url).alias("_rest"))
+    terms = _vocabulary_hits(strict, soft)(F.concat("host", "path"), F.col("_rest"))
     judged = parts.withColumn("_terms", terms).select("*", "_terms.strict_terms", "_terms.soft_terms")
     longest_first = sorted(rules, key=lambda r: -len(r[1] + r[2]))
 
