@@ -11,6 +11,7 @@ it is followed by pointer jumping, which doubles the distance each time.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,7 +43,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
     """Write one record per row of ``pages`` (``page_id, url, html``), as uncompressed WARC files.
 
     Of equal payloads of MIN_REVISIT_BYTES or more the one with the smallest ``page_id`` is stored, as a
-    response; the others are revisits that refer to it. A null page is an empty payload.
+    response; the others are revisits that refer to it. A null page is an empty payload, and the record of
+    a page without an id has an empty one.
     """
     digest = F.sha2(F.coalesce("html", F.lit("")), 256)
     large = pages.where(F.octet_length("html") >= MIN_REVISIT_BYTES)
@@ -52,7 +54,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
     )
     link = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "%0A")
     fields = [
-        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">\r\n")),
+        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">\r\n")),
         F.concat(F.lit("WARC-Target-URI: "), link, F.lit(f"\r\nWARC-Date: {date}\r\n")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), "digest", F.lit("\r\n")),
     ]
@@ -70,7 +72,7 @@ def _parsed(data: bytes) -> dict:
     length = fields.get(b"Content-Length", b"")
     if not length.isdigit():
         return {"size": None}
-    number = lambda name: int(x) if (x := fields.get(name, b"")[10:-1]).isdigit() else None
+    number = lambda name: x.decode() if re.fullmatch(rb"-?[0-9]{1,19}", x := fields.get(name, b"")[10:-1]) else None
     found = {
         "size": len(head) + len(BREAK) + int(length),
         "page_id": number(b"WARC-Record-ID"),
@@ -84,7 +86,11 @@ def _parsed(data: bytes) -> dict:
 
 
 FIELDS = ["page_id", "refers_to", "record_type", "payload_bytes", "payload_digest"]
-FIELD_TYPES = "page_id long, refers_to long, record_type string, payload_bytes long, payload_digest string"
+# Ids stay text in pandas, which turns whole numbers into inexact ones where some are null.
+FIELD_TYPES = "page_id string, refers_to string, record_type string, payload_bytes long, payload_digest string"
+
+# Arrow takes some of the text columns that pandas puts together only as objects.
+TEXT_TYPES = {name: object for name in ["file", "page_id", "refers_to", "record_type", "payload_digest"]}
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
@@ -107,7 +113,7 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             follows = row["next"]
             row["leaves"] = leaves[row["start"]] = leaves.get(follows, follows) if follows is not None else None
         found = pd.DataFrame(rows, columns=["file", "part", "start", "next", "leaves", "part_bytes", *FIELDS]).assign(part_bytes=at)
-        return found.astype({c: "Int64" for c in ["next", "leaves", "page_id", "refers_to", "payload_bytes"]})
+        return found.astype({c: "Int64" for c in ["next", "leaves", "payload_bytes"]} | TEXT_TYPES)
 
     for batch in batches:
         for file, part, value in batch.itertuples(index=False, name=None):
@@ -132,13 +138,15 @@ def _follow(rows: pd.DataFrame) -> pd.DataFrame:
         keep.append(start in on)
         if start in on and pd.notna(follows):
             on.add(int(follows))
-    return rows.loc[keep].drop(columns=["entered", "part", "next"]).assign(stop=rows["next"])
+    found = rows.loc[keep].drop(columns=["entered", "part", "next"]).assign(stop=rows["next"])
+    return found.astype(TEXT_TYPES)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``page_id, refers_to, record_type, payload_bytes, payload_digest`` of every record in the files.
 
-    Size and digest are those of the stored payload. Magic lines inside payloads make no records.
+    Size and digest are those of the stored payload. Magic lines inside payloads make no records. An empty
+    id is read as null.
     """
     types = f"file string, part long, start long, next long, leaves long, part_bytes long, {FIELD_TYPES}"
     found = checkpointed(_segments(spark, path).mapInPandas(_candidates, types))
@@ -174,11 +182,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("file", "part")
         .applyInPandas(_follow, f"file string, start long, stop long, {FIELD_TYPES}")
     )
-    whole = records.where("payload_digest is not null").select(*FIELDS)
+    ids = {name: F.col(name).cast("long") for name in ("page_id", "refers_to")}
+    whole = records.where("payload_digest is not null").select(*FIELDS).withColumns(ids)
     cut = records.where("payload_digest is null and stop is not null")
     if not cut.limit(1).count():
         return whole
-    return whole.unionByName(_joined(spark, path, begins, cut.select("file", F.col("start").alias("first"), "stop")))
+    joined = _joined(spark, path, begins, cut.select("file", F.col("start").alias("first"), "stop"))
+    return whole.unionByName(joined.withColumns(ids))
 
 
 def _joined(spark: SparkSession, path: str, begins: DataFrame, cut: DataFrame) -> DataFrame:
@@ -210,7 +220,7 @@ def archive_round_trip(pages: DataFrame, path: str | None = None) -> DataFrame:
     """``page_id, payload_bytes, payload_digest, record_type, refers_to`` as read from archives of ``pages``.
 
     For revisits, size and digest are those of the response they refer to. ``path`` is a new folder that all
-    executors share. Null pages are empty payloads; an empty table gives no rows. Ids must not repeat.
+    executors share. Null pages are empty payloads; an empty table gives no rows. Ids must not repeat, but any number of pages may lack one.
     """
     spark = pages.sparkSession
     path = path or fresh_path(spark, "archives")
