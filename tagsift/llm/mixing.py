@@ -131,7 +131,7 @@ def _slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 (s, before[s] + j, begin + release, begin + deadline, begin + slot)
                 for slot, (s, j, release, deadline) in zip(range(first, stop), served)
             ]
-            yield pd.DataFrame(rows, columns=["of", "nth", "release", "deadline", "slot"])
+            yield pd.DataFrame(rows, columns=["of", "nth", "release", "deadline", "slot"]).astype({"of": object})
 
 
 def mix_sources(

@@ -120,7 +120,7 @@ def token_pieces(
                 for piece in range(-(-n // capacity)):
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(tokens[4 * start : 4 * stop]), place))
                     start, stop = stop, stop + capacity
-            yield pd.DataFrame(rows, columns=[*PIECE_COLUMNS, "place"])
+            yield pd.DataFrame(rows, columns=[*PIECE_COLUMNS, "place"]).astype({"doc_id": object})
 
     # As text, since pandas turns whole numbers into inexact ones where some are null.
     place = F.col(order).cast("long") if order else F.lit(0).cast("long")
@@ -207,7 +207,8 @@ def _pack_stretch(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
     # Pieces are in order, so the sequences' first pieces are met in the order that numbers them.
     numbers = np.zeros(sequence.max() + 1, np.int64)
     numbers[sequence[offset == 0]] = np.arange(len(numbers))
-    return pieces.assign(sequence=numbers[sequence], offset=offset)
+    # Arrow takes some of the text columns that pandas puts together only as objects.
+    return pieces.astype({"doc_id": object}).assign(sequence=numbers[sequence], offset=offset)
 
 
 def pack_in_order(
