@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagsift.llm.exact_dedup import mark_copies
 from tagsift.llm.mixing import mix_sources
 from tagsift.llm.packing import pack
 from tagsift.llm.personal_data import personal_data_report
 from tagsift.llm.secret_scan import secret_report
 from tagsift.llm.shingle_join import join_similar
 from tagsift.llm.tables import read_documents, read_table
+from tagsift.llm.token_alignment import align_tokenizers
 from tagsift.llm.toxicity import learn_lexicon, score_toxicity
 from tagsift.llm.url_filter import judge_urls
 from tagsift.llm.vector_forest import near_vectors
@@ -67,3 +69,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record after writing all pages to web archives and reading them back."""
     return archive_round_trip(read_table(spark, data_dir, "pages"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts."""
+    return mark_copies(read_documents(spark, data_dir))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in every document."""
+    return align_tokenizers(read_documents(spark, data_dir))
