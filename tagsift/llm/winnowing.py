@@ -94,16 +94,18 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def with_following(docs: DataFrame, stretches: int) -> DataFrame:
     """Rows ``stretch, borrowed, doc_id, text`` in which each document stands before the next one.
 
-    The order is by descending ``doc_id`` (equal ids: by text) and wraps around. It is cut into stretches at
-    ids found by approximate percentiles, one id per stretch; the first document of a stretch is
+    The order is by descending ``doc_id`` (equal ids: by text; rows without an id come last) and wraps around. It
+    is cut into stretches near ids found by approximate percentiles; the first document of a stretch is
     also lent to the stretch before it, so that a task sees the follower of each of its documents
     and texts move once.
     """
     shares = [i / stretches for i in range(stretches)]
-    found = docs.agg(
-        F.percentile_approx("doc_id", shares, max(10_000, 20 * stretches)).alias("cuts"), F.max("doc_id").alias("top")
-    ).first()
-    firsts = sorted({*(found["cuts"] or []), found["top"]} - {None}, reverse=True)
+    near = docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 20 * stretches))).first()[0] or []
+    # Percentiles of large ids are inexact. The highest id up to each of them is one that a document has.
+    borders = F.array(*[F.lit(x).cast("long") for x in sorted(set(near))])
+    above = F.size(F.filter(borders, lambda x: x < F.col("doc_id")))
+    highest = docs.where("doc_id is not null").groupBy(above).agg(F.max("doc_id")).collect()
+    firsts = sorted((row[1] for row in highest), reverse=True) or [None]
     n = len(firsts)
     steps = [2**i for i in reversed(range(n.bit_length()))]
     cuts = F.array(*[F.lit(x).cast("long") for x in firsts])
@@ -115,8 +117,8 @@ def with_following(docs: DataFrame, stretches: int) -> DataFrame:
             (at + step <= n) & (F.get(cuts, at + step - 1) >= F.col("doc_id")), at + step
         ).otherwise(at),
     )
-    own = begun - 1
-    first_of_stretch = F.get(cuts, F.col("_own")) == F.col("doc_id")
+    own = F.when(F.col("doc_id").isNull(), n - 1).otherwise(begun - 1)
+    first_of_stretch = F.get(cuts, F.col("_own")).eqNullSafe(F.col("doc_id"))
     places = F.when(
         first_of_stretch,
         F.array(
@@ -133,7 +135,7 @@ def with_following(docs: DataFrame, stretches: int) -> DataFrame:
 
 
 EDITED_SCHEMA = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    "doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
     "near_edited double, near_next double"
 )
 
@@ -166,7 +168,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
                     rows.append((own_id, len(own), sha, encoded(marks), encoded(edited_marks), *near))
                 held = None if borrowed else (stretch, doc_id, text, now)
             names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-            yield pd.DataFrame(rows, columns=names)
+            yield pd.DataFrame(rows, columns=names).astype({"doc_id": object})
 
     ordered = with_following(docs.select("doc_id", "text"), 2 * shuffle_partitions(docs.sparkSession))
-    return ordered.select("stretch", "borrowed", "doc_id", "text").mapInPandas(run, EDITED_SCHEMA)
+    # Ids travel as text, since pandas turns whole numbers into inexact ones where some are null.
+    rows = ordered.select("stretch", "borrowed", F.col("doc_id").cast("string"), "text").mapInPandas(run, EDITED_SCHEMA)
+    return rows.withColumn("doc_id", F.col("doc_id").cast("long"))
