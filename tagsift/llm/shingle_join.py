@@ -10,7 +10,8 @@ whole sets.
 Documents that share an index entry are first compared with one of them, the entry's pivot, which
 connects most groups of near copies at one comparison per document. Pairs that this leaves
 unconnected are then compared one by one, so no link between groups is lost. Bit sketches rule out
-most pairs that are not similar before texts are moved.
+nearly all pairs that are not similar before texts are moved: short ones of fixed length where many
+sets meet, and then long ones with more bits than the sets have members.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagsift.llm.tables import shuffle_partitions
@@ -34,7 +35,7 @@ COUNTERS = 2**16
 BLOCK_SETS = 2_000
 # From so many sets on, an entry is crowded: pairs are then looked for under the first such entry only.
 CROWDED_SETS = 50
-# 64-bit words of a sketch.
+# 64-bit words of a short sketch, and of the smallest long one.
 SKETCH_WORDS = 8
 # Sets smaller than this index single shingles only.
 MIN_PAIRED = 64
@@ -83,37 +84,58 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Tells for each of ``bits`` bits whether the shingles that hash to it are odd in number.
+
+    Two sketches differ in no more bits than their sets do in members.
+    """
+    odd = np.bincount(shingles % np.uint64(bits), minlength=bits) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def long_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch of a power of two of bits, two per shingle at least."""
+    return sketch(shingles, max(64 * SKETCH_WORDS, 2 ** (2 * len(shingles)).bit_length()))
+
+
+def _halved(words: Column) -> Column:
+    """A sketch of half as many bits, from a sketch of a power of two of bits."""
+    half = (F.size(words) / 2).cast("int")
+    return F.zip_with(F.slice(words, F.lit(1), half), F.slice(words, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def _differing(a: Column, b: Column) -> Column:
+    """In how many bits two sketches of equal length differ."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, sketch, counts``; equal sets have equal ids, and empty ones null.
+    """``doc_id, n_shingles, set_id, sketch, long_sketch, counts``; equal sets have equal ids, and empty ones null.
 
     Each task adds one row that has ``counts`` only: how often shingles fell on each of COUNTERS counters.
-
-    A bit of the sketch tells whether the shingles that hash to it are odd in number, so two sketches differ in
-    no more bits than their sets do in members.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles, counts = Shingler(width), np.zeros(COUNTERS, np.int64)
-        columns = ["doc_id", "n_shingles", "set_id", "sketch", "counts"]
+        columns = ["doc_id", "n_shingles", "set_id", "sketch", "long_sketch", "counts"]
         for batch in batches:
             sets = [shingles(text or "") for text in batch["text"]]
             ids = [int(_signed(_mixed(s).sum(keepdims=True))[0]) if len(s) else None for s in sets]
             members = np.concatenate([*sets, np.empty(0, np.uint64)]) % np.uint64(COUNTERS)
             counts += np.bincount(members.astype(np.int64), minlength=COUNTERS)
-            bits = 64 * SKETCH_WORDS
-            odd = [np.bincount(s % np.uint64(bits), minlength=bits) % 2 for s in sets]
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(s) for s in sets],
                     "set_id": pd.array(ids, "Int64"),
-                    "sketch": [np.packbits(o.astype(np.uint8)).view(np.int64) for o in odd],
+                    "sketch": [sketch(s, 64 * SKETCH_WORDS) for s in sets],
+                    "long_sketch": [long_sketch(s) for s in sets],
                     "counts": None,
                 }
             )
-        yield pd.DataFrame([(None, None, None, None, counts)], columns=columns)
+        yield pd.DataFrame([(*[None] * 5, counts)], columns=columns)
 
-    schema = "doc_id long, n_shingles long, set_id long, sketch array<long>, counts array<long>"
+    schema = "doc_id long, n_shingles long, set_id long, sketch array<long>, long_sketch array<long>, counts array<long>"
     return docs.select("doc_id", "text").mapInPandas(run, schema)
 
 
@@ -199,7 +221,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, holders: DataFrame, width: int,
     """The pairs of sets ``a, b`` that are similar enough; ``holders`` names a document for each set."""
     spark = docs.sparkSession
     for side in ("a", "b"):
-        pairs = pairs.join(holders.select(F.col("set_id").alias(side), F.col("doc_id").alias(f"doc_{side}")), side)
+        held = [F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n", "long_sketch")]
+        pairs = pairs.join(holders.select(F.col("set_id").alias(side), *held), side)
+    # Similar sets differ little in size, so one sketch is a few halvings longer than the other at most.
+    for _ in range((100 // percent).bit_length()):
+        longer = {side: F.size(f"long_sketch_{side}") > F.size(f"long_sketch_{other}") for side, other in ("ab", "ba")}
+        halved = {side: F.when(longer[side], _halved(F.col(f"long_sketch_{side}"))) for side in "ab"}
+        pairs = pairs.withColumns({f"long_sketch_{side}": F.coalesce(halved[side], f"long_sketch_{side}") for side in "ab"})
+    pairs = pairs.where((100 + percent) * _differing(F.col("long_sketch_a"), F.col("long_sketch_b")) <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    pairs = pairs.withColumnsRenamed({"doc_id_a": "doc_a", "doc_id_b": "doc_b"})
     pairs = checkpointed(pairs.select("a", "b", "doc_a", "doc_b"))
     # A written table has a known size: while these ids are few, Spark broadcasts them and moves no other text.
     path = fresh_path(spark, "compared-ids")
@@ -257,7 +287,8 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
     )
     shared = entries.join(several.select("entry"), "entry")
     holders = sets.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"),
+        *[F.first(c).alias(name) for c, name in (("n_shingles", "n"), ("sketch", "sketch"), ("long_sketch", "long_sketch"))],
     )
     shared = checkpointed(shared)
     # The pivot is the set with the smallest hash, so that a group's entries mostly have the same few pivots.
@@ -271,8 +302,7 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
     for side in ("a", "b"):
         pairs = pairs.join(holders.select(F.col("set_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     # Of the members of both sets together, at most this share is in one of them only.
-    differing = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    bits = F.aggregate(differing, F.lit(0), lambda x, y: x + y)
+    bits = _differing(F.col("sketch_a"), F.col("sketch_b"))
     pairs = pairs.where((100 + percent) * bits <= (100 - percent) * F.col("total")).select("a", "b")
     links = _verified(pairs, docs, holders, width, percent)
 
