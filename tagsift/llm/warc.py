@@ -47,10 +47,17 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
     a page without an id has an empty one.
     """
     digest = F.sha2(F.coalesce("html", F.lit("")), 256)
-    large = pages.where(F.octet_length("html") >= MIN_REVISIT_BYTES)
-    firsts = large.groupBy(digest.alias("digest")).agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Only ids and digests are moved to find repeats. Being written, both tables have sizes that Spark knows: while they
+    # are small, it broadcasts them, and the pages themselves stay where they are.
+    spark = pages.sparkSession
+    large = pages.where(F.octet_length("html") >= MIN_REVISIT_BYTES).select("page_id", F.unhex(digest).alias("digest"))
+    stored, repeats = fresh_path(spark, "stored-pages"), fresh_path(spark, "repeated-pages")
+    firsts = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts.drop("n").write.parquet(stored)
+    revisits = large.join(spark.read.parquet(stored), "digest").where("first < page_id")
+    revisits.select("page_id", "first").distinct().write.parquet(repeats)
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), digest.alias("digest")).join(
-        firsts, "digest", "left"
+        spark.read.parquet(repeats), "page_id", "left"
     )
     link = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "%0A")
     fields = [
