@@ -127,7 +127,11 @@ class TagScores:
 
 def score_tags(prepared: DataFrame, stop_words, vocab_size: int | None = DEFAULT_VOCAB_SIZE) -> TagScores:
     """Score prepared articles (``tags`` array, ``text``); see the module docstring."""
-    raw = checkpointed(raw_tag_word_stats(prepared, stop_words))
+    return score_stats(checkpointed(raw_tag_word_stats(prepared, stop_words)), vocab_size)
+
+
+def score_stats(raw: DataFrame, vocab_size: int | None = DEFAULT_VOCAB_SIZE) -> TagScores:
+    """Scores from a stored (tag, word) aggregate in the form of ``raw_tag_word_stats``."""
     n_docs = raw.where(F.col("word").isNull()).agg(F.sum("n_rows")).first()[0] or 0
     totals = (
         raw.where(F.col("word").isNotNull())

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsift.operators import analysis, approx, audit, changes, movement, pairs, phrases, recommend, tags, topics
+from tagsift.operators import analysis, approx, audit, changes, movement, pairs, phrases, recommend, related, tags, topics
 from tagsift.operators.articles import (
     parsed_tags,
     prepare_articles,
@@ -523,6 +523,11 @@ def approx_score_quantiles_per_tag_query(spark: SparkSession, data_dir: str) ->
 # Models --------------------------------------------------------------------
 
 
+def related_articles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five similar articles for every article."""
+    return related.related_articles(read_articles(spark, data_dir), read_stop_words(spark, data_dir))
+
+
 def lda_topics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = tokenize_articles(_prepared(spark, data_dir), read_stop_words(spark, data_dir))
     return topics.lda_topics(spark, tokens)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagsift.sources.tables import read_articles, read_stop_words, table_path
+from tagsift.sources.workspace import fresh_path
+from tagsift.streaming import article_store, jobs
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -21,8 +23,6 @@ def stream_source(data_dir: str, name: str) -> str:
     """
     path = table_path(data_dir, name)
     return path[:-1] + "[" + path[-1] + "]"
-from tagsift.sources.workspace import fresh_path
-from tagsift.streaming import jobs
 
 
 def _finish(query) -> None:
@@ -57,6 +57,17 @@ def stream_tag_first_seen_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_merge_article_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored article table once every change has been merged into it."""
     out = fresh_path(spark, "streams", "merge_article_changes")
-    _finish(jobs.start_merge_changes(spark, stream_source(data_dir, "article_changes"), out))
-    return jobs.read_merged_articles(spark, read_articles(spark, data_dir), out)
+    source = stream_source(data_dir, "article_changes")
+    _finish(article_store.start_merge_changes(spark, source, out, read_articles(spark, data_dir)))
+    return article_store.read_merged_articles(spark, out)
+
+
+def stream_refresh_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rankings after the last change, kept current by counting changed articles only."""
+    out = fresh_path(spark, "streams", "refresh_scores")
+    articles, stop_words = read_articles(spark, data_dir), read_stop_words(spark, data_dir)
+    source = stream_source(data_dir, "article_changes")
+    _finish(article_store.start_refresh_scores(spark, source, out, articles, stop_words))
+    return article_store.read_current_scores(spark, out)

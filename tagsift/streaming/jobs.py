@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tagsift.functions.arrays import explode_rows
 from tagsift.functions.text import fold_tag
 from tagsift.operators.articles import prepare_articles, stop_word_list, tagged_rows
-from tagsift.operators.changes import STATE_COLUMNS, apply_state, merge_state
 from tagsift.operators.scoring import tag_word_terms
 from tagsift.sources.tables import ARTICLES_SCHEMA, CHANGES_SCHEMA
 
@@ -233,74 +231,3 @@ def read_tag_first_seen(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(
         spark, f"{out}/log", ["tag"], ["first_published", "first_article_id", "tagged_rows"]
     )
-
-
-# Change feed ---------------------------------------------------------------
-
-
-def start_merge_changes(
-    spark: SparkSession, source: str, out: str, available_now: bool = True
-) -> StreamingQuery:
-    """Fold each batch of change events into the change state, versioned per batch.
-
-    Version ``state/batch=<id>`` is the previous version merged with the
-    batch; versions are immutable once Spark commits their batch, so a
-    re-run batch rebuilds its version from the same inputs.
-    """
-    state_root = f"{out}/state"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        events = batch.select(
-            "article_id",
-            F.col("changed_at").alias("updated_at"),
-            "change_id",
-            "op",
-            "title",
-            "text",
-            "tags",
-        )
-        previous = _previous_state(session, state_root, batch_id)
-        merged = merge_state(events) if previous is None else merge_state(previous, events)
-        merged.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
-
-    return _start(change_stream(spark, source), f"{out}/_checkpoint", sink, "append", available_now)
-
-
-def _previous_state(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(state_root)
-    except AnalysisException as error:
-        # Only a state that was never written is an empty one; any other failure must stop the batch.
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    earlier = versions.where(F.col("batch") < batch_id)
-    last = earlier.agg(F.max("batch")).first()[0]
-    if last is None:
-        return None
-    return earlier.where(F.col("batch") == last).select(*STATE_COLUMNS)
-
-
-def read_merged_articles(spark: SparkSession, articles: DataFrame, out: str) -> DataFrame:
-    """The article table with every committed change applied."""
-    state = _previous_state(spark, f"{out}/state", 1 << 62)
-    if state is None:
-        state = spark.createDataFrame([], merge_state_schema(spark))
-    return apply_state(articles, state)
-
-
-def merge_state_schema(spark: SparkSession):
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [
-            T.StructField("article_id", T.LongType()),
-            T.StructField("updated_at", T.TimestampType()),
-            T.StructField("change_id", T.LongType()),
-            T.StructField("op", T.StringType()),
-            T.StructField("title", T.StringType()),
-            T.StructField("text", T.StringType()),
-            T.StructField("tags", T.StringType()),
-        ]
-    )

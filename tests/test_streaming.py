@@ -1,5 +1,7 @@
 """Streams stopped and restarted mid-way end equal to the batch jobs."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from tagsift.operators.articles import prepare_articles, tagged_rows
 from tagsift.operators.changes import merge_article_changes
 from tagsift.operators.scoring import raw_tag_word_stats
 from tagsift.operators.tags import tag_distribution
+from tagsift.plans.report import build_report
 from tagsift.sources.tables import read_article_changes, read_articles, read_stop_words
-from tagsift.streaming import jobs
+from tagsift.streaming import article_store, jobs
 
 PARTS = 6
 
@@ -98,7 +101,33 @@ def test_first_seen_with_late_rows(spark, scratch, odd):
 def test_merge_stream_in_arrival_order_survives_restart(spark, scratch):
     d = f"{data_root()}/odd"
     arts, ch = read_articles(spark, d), read_article_changes(spark, d)
-    out = _run_in_two_halves(spark, ch, "received_at", scratch, jobs.start_merge_changes)
-    got = jobs.read_merged_articles(spark, arts, out)
+    start = partial(article_store.start_merge_changes, articles=arts, buckets=5)
+    out = _run_in_two_halves(spark, ch, "received_at", scratch, start)
+    got = article_store.read_merged_articles(spark, out)
     want = merge_article_changes(arts, ch)
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_a_batch_rewrites_touched_buckets_only_and_may_run_again(spark, scratch):
+    d = f"{data_root()}/odd"
+    arts, ch = read_articles(spark, d), read_article_changes(spark, d)
+    store = article_store.ArticleStore(spark, f"{scratch}/articles")
+    store.create(arts, 40)
+    one = ch.where(F.col("article_id") == ch.orderBy("change_id").first().article_id)
+    for _ in range(2):
+        assert store.merge(one, 0).count() == 1
+    assert spark.read.parquet(f"{scratch}/articles/rows").where("version = 0").select("bucket").distinct().count() == 1
+    assert store.merge(one, 1).count() == 0
+    merged = merge_article_changes(arts, one)
+    got = store.rows().where("op = 'upsert'").select(merged.columns)
+    assert sorted(got.collect(), key=str) == sorted(merged.collect(), key=str)
+
+
+def test_scores_follow_changes_without_scoring_the_rest(spark, scratch):
+    d = f"{data_root()}/odd"
+    arts, ch, stops = read_articles(spark, d), read_article_changes(spark, d), read_stop_words(spark, d)
+    start = partial(article_store.start_refresh_scores, articles=arts, stop_words=stops, buckets=3)
+    out = _run_in_two_halves(spark, ch, "received_at", scratch, start)
+    want = build_report(merge_article_changes(arts, ch), stops).ranked
+    got = article_store.read_current_scores(spark, out).select(want.columns)
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
