@@ -1,17 +1,19 @@
 """Approximate per-tag summaries with bounded memory per group.
 
 Every summary here is a mergeable sketch computed with map-side partial
-aggregation: HyperLogLog++ for distinct words and a quantile summary for
-score percentiles. No group is ever gathered whole into one task.
+aggregation: HyperLogLog++ for distinct words, frequent items for top words and a
+quantile summary for score percentiles. No group is ever gathered whole into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # HyperLogLog++ relative standard deviation: 1%, so a 5% error is 5 sigma.
 DISTINCT_RSD = 0.01
+# Words that a tag's frequent-items sketch tracks: counts are right to 0.035% of the tag's words.
+TRACKED_WORDS = 10_000
 # Quantile summary accuracy: rank error at most 1/1000 of a tag's rows.
 QUANTILE_ACCURACY = 1000
 
@@ -23,19 +25,17 @@ def approx_distinct_words(terms: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitters(stats: DataFrame, k: int = 10) -> DataFrame:
-    """``tag, word, est_count``: each tag's k most frequent words.
+def heavy_hitters(terms: DataFrame, k: int = 10, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """``tag, word, est_count``: each tag's k most frequent words, from exploded (tag, word, tf) rows.
 
-    Counts come from the distributed (tag, word) aggregate, so the estimate
-    error is zero; the top k per tag is a WindowGroupLimit, which keeps at
-    most k rows per tag per partition, so a hot tag never lands whole in one
-    task.
+    A frequent-items sketch per tag tracks ``tracked`` words at most, however many the tag has. Tasks
+    build sketches of their own rows, and only sketches are moved. A count is off by at most
+    3.5 / ``tracked`` of the tag's word occurrences, and exact while all of a tag's words are tracked.
     """
-    w = Window.partitionBy("tag").orderBy(F.desc("total_count"), F.asc("word"))
-    ranked = stats.select("tag", "word", "total_count").withColumn("_r", F.row_number().over(w))
-    return ranked.where(F.col("_r") <= k).select(
-        "tag", "word", F.col("total_count").alias("est_count")
-    )
+    each = F.explode(F.array_repeat("word", F.col("tf").cast("int")))
+    words = terms.where(F.col("word").isNotNull()).select("tag", each.alias("word"))
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(tracked))
+    return words.groupBy("tag").agg(top.alias("top")).select("tag", F.inline("top").alias("word", "est_count"))
 
 
 def score_quantiles(tfidf: DataFrame) -> DataFrame:

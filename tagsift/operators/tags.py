@@ -102,13 +102,18 @@ def article_tags(prepared: DataFrame) -> DataFrame:
     return explode_rows(article_tag_sets(prepared), "tags", "tag", "article_id")
 
 
+def one_spacing(tag: Column) -> Column:
+    """The tag with each run of white space as one space, and none at the ends."""
+    return F.trim(F.regexp_replace(tag, r"[ \t\n\x0B\f\r\u00A0]+", " "))
+
+
 def tag_spellings(tagged: DataFrame) -> DataFrame:
     """``tag, agreed``: every spelling as parsed, with the one that stands for all that differ by case or blanks.
 
     Runs of white space count as one space, and none at the ends. The agreed spelling is the most
     used form after that, the smallest by code point among equals. Null and blank tags have none.
     """
-    form = F.trim(F.regexp_replace("tag", r"[ \t\n\x0B\f\r\u00A0]+", " "))
+    form = one_spacing(F.col("tag"))
     counts = tagged.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     forms = counts.withColumn("form", form).where("form != ''").withColumn("folded", fold_tag(F.col("form")))
     used = forms.groupBy("folded", "form").agg(F.sum("n").alias("n"))

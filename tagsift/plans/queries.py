@@ -23,6 +23,7 @@ from tagsift.operators.articles import (
     tokenize_articles,
     with_cleaned,
 )
+from tagsift.operators.long_phrases import frequent_phrases
 from tagsift.operators.ranking import rank_by_count, rank_by_tfidf
 from tagsift.operators.scoring import (
     TagScores,
@@ -31,9 +32,11 @@ from tagsift.operators.scoring import (
     tag_word_terms,
     vocabulary_table,
 )
+from tagsift.operators.tag_repair import repair_tags
+from tagsift.operators.tag_rules import tag_rules
 from tagsift.plans.report import count_table, run_report, tfidf_table
 from tagsift.sources.csv import COUNT_RANKING_SCHEMA, read_report_table, write_csv
-from tagsift.sources.tables import read_article_changes, read_articles, read_stop_words
+from tagsift.sources.tables import read_article_changes, read_articles, read_stop_words, read_world_articles
 from tagsift.sources.workspace import checkpointed, fresh_path, work_path
 
 log = logging.getLogger(__name__)
@@ -511,8 +514,8 @@ def approx_distinct_words_per_tag_query(spark: SparkSession, data_dir: str) -> D
 
 
 def approx_top_words_by_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, scores = _scores(spark, data_dir)
-    return approx.heavy_hitters(scores.raw.where(F.col("word").isNotNull()))
+    terms = tag_word_terms(_prepared(spark, data_dir), read_stop_words(spark, data_dir), marker=False)
+    return approx.heavy_hitters(terms)
 
 
 def approx_score_quantiles_per_tag_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,6 +526,24 @@ def approx_score_quantiles_per_tag_query(spark: SparkSession, data_dir: str) ->
 # Models --------------------------------------------------------------------
 
 
+def frequent_phrases_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of any length that ten or more distinct texts share."""
+    return frequent_phrases(_prepared(spark, data_dir), read_stop_words(spark, data_dir))
+
+
+def tag_rules_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of tags that mostly come with a further tag."""
+    return tag_rules(tags.article_tag_sets(_prepared(spark, data_dir)))
+
+
+def repair_misspelt_tags_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typing errors in tags with their corrections; every article's corrected tags are written."""
+    tables = {"articles": read_articles(spark, data_dir), "world_articles": read_world_articles(spark, data_dir)}
+    errors, corrected = repair_tags(tables)
+    corrected.write.parquet(fresh_path(spark, "repaired_tags"))
+    return errors
+
+
 def related_articles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five similar articles for every article."""
     return related.related_articles(read_articles(spark, data_dir), read_stop_words(spark, data_dir))

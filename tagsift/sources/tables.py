@@ -36,6 +36,16 @@ CHANGES_SCHEMA = T.StructType(
     ]
 )
 
+WORLD_ARTICLES_SCHEMA = T.StructType(
+    [
+        T.StructField("article_id", T.LongType()),
+        T.StructField("lang", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("tags", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
+
 STOP_WORDS_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 
 ARTICLE_COLUMNS = [f.name for f in ARTICLES_SCHEMA.fields]
@@ -55,6 +65,11 @@ def read_article_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CHANGES_SCHEMA).parquet(table_path(data_dir, "article_changes"))
 
 
+def read_world_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles of sites in several languages, one row per scraped copy."""
+    return spark.read.schema(WORLD_ARTICLES_SCHEMA).parquet(table_path(data_dir, "world_articles"))
+
+
 def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-word list, one word per row."""
     return spark.read.schema(STOP_WORDS_SCHEMA).parquet(table_path(data_dir, "stop_words"))
