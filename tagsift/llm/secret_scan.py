@@ -85,7 +85,8 @@ def scan_versions(docs: DataFrame, ledger: str | None = None, rule_version: str
     )
     scanned.write.mode("append").parquet(ledger)
     known = spark.read.schema(schema).parquet(ledger).where(F.col("rule_version") == rule_version)
-    found = known.where(F.size("spans") > 0).select("blob", "spans")
+    # Scans that run at the same time may both add a blob.
+    found = known.where(F.size("spans") > 0).select("blob", "spans").dropDuplicates(["blob"])
     return versions.join(found, "blob", "left").select(
         "doc_id", "blob", F.coalesce("spans", F.array().cast(NO_SPANS)).alias("spans")
     )
