@@ -11,6 +11,9 @@ Timestamps are written with microseconds and a UTC offset.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,16 +102,32 @@ TAG_DISTRIBUTION_SCHEMA = T.StructType(
 )
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[str | list[str]]:
+    """The files under ``path`` in groups that begin with the same line; the path itself if all do."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value", F.monotonically_increasing_id().alias("at")
+    )
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    return [path] if len(groups) < 2 else [[unquote(file) for file in row.files] for row in groups]
+
+
 def read_articles_csv(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
-    """Read an article export whose columns may stand in any order.
+    """Read an article export whose columns may stand in any order, and in another one in each file.
 
-    Columns are matched by the names in the header. Those that articles do not have are left out, and
+    Columns are matched by the names in each file's header. Those that articles do not have are left out, and
     those that the export lacks are null; without ``article_id``, a hash of the row is its id, so
     copies of an article share one.
 
     Returns the rows and the number of rows that failed to parse; failed
     rows are kept (with nulls) and counted rather than silently dropped.
     """
+    parts = [_read_alike(spark, files) for files in files_by_header(spark, path)]
+    return reduce(DataFrame.unionByName, [rows for rows, _ in parts]), sum(bad for _, bad in parts)
+
+
+def _read_alike(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, int]:
+    """Read article exports that have the same header."""
     from tagsift.sources.tables import ARTICLES_SCHEMA
 
     header = spark.read.options(**_COMMON).option("multiLine", "true").csv(path).columns

@@ -81,3 +81,12 @@ def test_merge_in_two_batches_equals_one(spark):
     one = merge_article_changes(arts, ch)
     assert sorted(two.collect(), key=str) == sorted(one.collect(), key=str)
     assert sorted(again.collect(), key=str) == sorted(one.collect(), key=str)
+
+
+def test_files_of_one_export_with_columns_in_different_orders(spark, scratch):
+    rows = spark.createDataFrame([(i, f"text, {i}\nnext", "['a']") for i in range(4)], "article_id long, text string, tags string")
+    folder = f"{scratch}/two orders"
+    write_csv(rows.where("article_id < 2").coalesce(1), f"{folder}/one")
+    write_csv(rows.where("article_id >= 2").select("tags", "article_id", "text").coalesce(1), f"{folder}/two")
+    back, bad = read_articles_csv(spark, f"{folder}/*")
+    assert bad == 0 and sorted(back.select("article_id", "text", "tags").collect()) == sorted(rows.collect())
