@@ -1,11 +1,10 @@
 """Best-fit packing of tokenised documents into sequences of fixed length.
 
 Lengths are whole numbers up to the sequence length, so documents of equal length,
-and gaps of equal size, are interchangeable. A round takes the longest documents left
-and gives each the smallest gap that holds it (the gap's successor in sorted order);
-documents that want the same gaps are served by their rank, and the gaps shrink before
-the next round. Rounds run over counts per length, a table never longer than
-a sequence; ranks and places of the documents themselves are worked out in tasks.
+and gaps of equal size, are interchangeable. Places are therefore planned for counts per length, a table never
+longer than a sequence: the longest documents left take the smallest gaps that hold them (the gaps'
+successors in sorted order), as many at a time as there are such gaps. Which document of a length gets which
+place follows from its rank, and ranks and places are worked out in tasks.
 
 Documents in a given order are packed stretch by stretch, so that the sequences keep that order.
 """
