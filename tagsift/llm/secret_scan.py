@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagsift.llm.spans import NO_SPANS, count_kind, match_spans, span_list
+from tagsift.llm.spans import NO_SPANS, count_kind, match_spans, named, running, span_list
 from tagsift.sources.workspace import checkpointed, fresh_path
 
 # Change this with any change of a rule: blobs are then scanned anew.
@@ -108,15 +108,20 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 def without_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """The text with every span, and what overlapping spans cover together, replaced by ``mask``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    """The text with every span, and what overlapping spans cover together, replaced by ``mask``.
 
-    def cut(done: Column, s: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        longer = F.when(s["start"] >= done["at"], F.concat(done["text"], kept, F.lit(mask))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), longer.alias("text"))
+    ``spans`` are ordered by start.
+    """
+
+    def kept(s: Column, reach: Column) -> Column:
+        # What lies between the furthest end of earlier spans and this one; a null where they overlap.
+        return F.when(s["start"] >= reach, F.substring(text, reach + 1, s["start"] - reach))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text)))
+    def cut(stops: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), F.slice(stops, 1, F.size(stops) - 1))
+        rest = F.substring(text, F.element_at(stops, -1) + 1, F.char_length(text))
+        # Joining skips nulls.
+        return F.array_join(F.concat(F.zip_with(spans, before, kept), F.array(rest)), mask)
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, finish)).otherwise(text)
+    stops = running(F.transform(spans, lambda s: s["stop"]), F.greatest)
+    return F.when(F.size(spans) > 0, named(stops, cut)).otherwise(text)
