@@ -6,6 +6,8 @@ the (tag, word) rankings come from one window pass partitioned by tag.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ STANDOUT_TFIDF_OVER = 100.0
 STANDOUT_COUNT_OVER = 600
 
 
-def rank_both(stats: DataFrame) -> DataFrame:
+def rank_both(stats: DataFrame, groups: Sequence[str] = ("tag",)) -> DataFrame:
     """Both rankings of every (tag, word) in one pass.
 
-    ``tag, word, word_index, total_count, count_rank, total_tfidf, tfidf_rank``;
+    ``tag, word, word_index, total_count, count_rank, total_tfidf, tfidf_rank``, with the columns of
+    ``groups`` in place of ``tag`` and ``word_index`` only where ``stats`` has it;
     ``total_tfidf`` and ``tfidf_rank`` are null where the word's idf is 0.
     Both windows share the partitioning by tag, so this costs one shuffle.
     Words with a score sort before those without, so the TF-IDF row numbers
@@ -26,23 +29,20 @@ def rank_both(stats: DataFrame) -> DataFrame:
     """
     scored = F.col("idf") > 0
     tfidf = F.when(scored, F.col("total_count") / F.col("n_rows") * F.col("idf"))
-    by_count = Window.partitionBy("tag").orderBy(F.desc("total_count"), F.asc("word"))
-    by_tfidf = Window.partitionBy("tag").orderBy(
+    keys = [*groups, "word", *[c for c in ["word_index"] if c in stats.columns]]
+    by_count = Window.partitionBy(*groups).orderBy(F.desc("total_count"), F.asc("word"))
+    by_tfidf = Window.partitionBy(*groups).orderBy(
         F.desc("_scored"), F.desc("_key"), F.asc("word")
     )
     staged = stats.select(
-        "tag",
-        "word",
-        "word_index",
+        *keys,
         "total_count",
         tfidf.alias("total_tfidf"),
         scored.alias("_scored"),
         F.round(tfidf, TFIDF_DECIMALS).alias("_key"),
     )
     return staged.select(
-        "tag",
-        "word",
-        "word_index",
+        *keys,
         "total_count",
         F.row_number().over(by_count).cast("int").alias("count_rank"),
         "total_tfidf",

@@ -14,10 +14,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsift.operators import analysis, approx, audit, changes, movement, pairs, phrases, recommend, related, tags, topics
+from tagsift.operators import (
+    analysis,
+    approx,
+    audit,
+    changes,
+    languages,
+    movement,
+    pairs,
+    phrases,
+    recommend,
+    related,
+    suggesters,
+    tags,
+    topics,
+)
 from tagsift.operators.articles import (
     parsed_tags,
     prepare_articles,
+    spread,
     tagged_rows,
     term_counts,
     tokenize_articles,
@@ -617,3 +632,32 @@ def recommend_tags_query(spark: SparkSession, data_dir: str) -> DataFrame:
         read_stop_words(spark, data_dir),
     )
     return recommend.predict_tags(model, tokens)
+
+
+def compare_tag_suggesters_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well top words by count and by TF-IDF suggest the tags of held-out articles; overall rates are logged."""
+    compared = checkpointed(suggesters.compare_suggesters(read_articles(spark, data_dir), read_stop_words(spark, data_dir)))
+    for row in suggesters.overall_rates(compared).collect():
+        log.warning("suggestions by %s: precision %.4f, recall %.4f", row.ranking, row.precision or 0.0, row.recall or 0.0)
+    return compared
+
+
+def score_articles_by_language_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both word rankings of every tag within each language, all letters kept."""
+    prepared = prepare_articles(read_world_articles(spark, data_dir), keep=["lang"])
+    return languages.score_by_language(prepared, read_stop_words(spark, data_dir))
+
+
+def label_article_language_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language that each article's text suggests; the model and its held-out accuracy are written."""
+    articles = read_world_articles(spark, data_dir).where(F.col("text").isNotNull())
+    articles = spread(articles.select("article_id", "text", languages.declared_language(F.col("lang")).alias("declared")))
+    model = languages.fit_languages(articles.where(~languages.held_out(F.col("article_id"))))
+    path = fresh_path(spark, "models", "article_language")
+    if model is not None:
+        model.write().save(path)
+    labelled = checkpointed(languages.label_languages(model, articles))
+    languages.language_accuracy(labelled).write.parquet(f"{path}-accuracy")
+    for row in spark.read.parquet(f"{path}-accuracy").orderBy("declared").collect():
+        log.warning("language %s: %.4f of %d held-out articles", row.declared, row.share, row.articles)
+    return labelled

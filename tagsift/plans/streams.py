@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagsift.sources.tables import read_articles, read_stop_words, table_path
 from tagsift.sources.workspace import fresh_path
-from tagsift.streaming import article_store, jobs
+from tagsift.streaming import article_store, bursts, jobs
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -71,3 +71,11 @@ def stream_refresh_scores_query(spark: SparkSession, data_dir: str) -> DataFrame
     source = stream_source(data_dir, "article_changes")
     _finish(article_store.start_refresh_scores(spark, source, out, articles, stop_words))
     return article_store.read_current_scores(spark, out)
+
+
+def stream_tag_bursts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every week in which a tag got far more articles than in the four weeks before."""
+    out = fresh_path(spark, "streams", "tag_bursts")
+    # A stored table isn't in the order of fetching, so one batch takes all of its files.
+    _finish(bursts.start_tag_bursts(spark, stream_source(data_dir, "articles"), out, files_per_batch=2**31 - 1))
+    return bursts.read_tag_bursts(spark, out, ended=True)
