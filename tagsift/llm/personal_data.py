@@ -42,9 +42,10 @@ DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9
 CONTEXT = 24
 CONTEXT_WORDS = r"(?i)\b(?:call|card|cell|contact|e-?mail|fax|ip|mail|mobile|phone|tel|visa)\b"
 
-# Rows that the trees learn from at most, and the precision their threshold must reach on held-out rows.
-TRAINING_ROWS = 20_000
+# Made-up cases of each sort, and the least that all of them weigh together, as a share of the known proposals.
 MADE_UP_ROWS = 500
+MADE_UP_SHARE = 0.175
+# The precision that the trees' threshold must reach on held-out rows.
 MIN_PRECISION = 0.95
 FEATURES = ["length", "digits", "groups", "dots", "dashes", "brackets", "at", "plus", "longest", "cue"]
 
@@ -115,7 +116,7 @@ def _clean(kind: Column, value: Column) -> Column:
     return (kind == "number") & (value.rlike(DATE) | (n < 9) | n.between(16, 19) | value.rlike("^(?:[^0-9]*[0-9]{16,}+)+$"))
 
 
-def _features(proposals: DataFrame) -> DataFrame:
+def _with_features(proposals: DataFrame) -> DataFrame:
     value = F.col("value")
     count = lambda chars: F.char_length(F.regexp_replace(value, f"[^{chars}]", "")).cast("double")
     groups = F.filter(F.split(value, "[^0-9]+"), lambda x: x != "")
@@ -131,15 +132,19 @@ def _features(proposals: DataFrame) -> DataFrame:
         "longest": F.coalesce(F.array_max(F.transform(groups, F.char_length)), F.lit(0)).cast("double"),
         "cue": F.col("before").rlike(CONTEXT_WORDS).cast("double"),
     }
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposals.withColumns(columns))
+    return proposals.withColumns(columns)
+
+
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
 
 
 def _threshold(held_out: DataFrame) -> float | None:
     """The lowest of the 25 score levels above one half from which on MIN_PRECISION of the held-out rows are positive."""
     level = F.floor(F.col("score") * 50).cast("int")
     counts = {r["level"]: (r["n"], r["good"]) for r in held_out.groupBy(level.alias("level")).agg(
-        F.count("*").alias("n"), F.sum("label").alias("good")).collect()}
-    best, n, good = None, 0, 0.0
+        F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("good")).collect()}
+    best, n, good = None, 0.0, 0.0
     for at in sorted(counts, reverse=True):
         n, good = n + counts[at][0], good + counts[at][1]
         if at >= 25 and good >= MIN_PRECISION * n:
@@ -150,7 +155,7 @@ def _threshold(held_out: DataFrame) -> float | None:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, base, added`` for every row of ``docs``: arrays of validated and of chosen spans.
 
-    The trees learn from at most about TRAINING_ROWS proposals, drawn evenly from all. Null and empty texts have no
+    The trees learn from every proposal that is known to be right or wrong. Null and empty texts have no
     spans; rows that repeat an id are handled each by itself; an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
@@ -208,29 +213,34 @@ def _made_up(spark: SparkSession) -> DataFrame:
     return spark.range(MADE_UP_ROWS).select(F.inline(rows))
 
 
+def _cases(known: DataFrame, n_known: int) -> DataFrame:
+    """What the trees learn from: every known proposal and the made-up cases, one row per combination of features with its ``weight``."""
+    made_up = _made_up(known.sparkSession)
+    least = MADE_UP_SHARE * n_known / made_up.count()
+    columns = ["kind", "value", "before", "label"]
+    cases = known.select(*columns, F.lit(1.0).alias("weight")).unionByName(made_up.select(*columns, F.lit(max(1.0, least)).alias("weight")))
+    # All forms of a value are either learned from or held out.
+    cases = cases.withColumn("held_out", F.pmod(F.xxhash64(F.lit("held out"), "value"), F.lit(4)) == 0)
+    forms = F.when(F.col("label") == 1, _rewritten(F.col("kind"), F.col("value"))).otherwise(F.array("value"))
+    featured = _with_features(cases.withColumn("value", F.explode(forms)))
+    return featured.groupBy(*FEATURES, "label", "held_out").agg(F.sum("weight").alias("weight"))
+
+
 def _chosen(proposals: DataFrame) -> DataFrame | None:
     """Proposals without a label that the trees take for personal data."""
     totals = proposals.agg(F.count("label").alias("known"), F.count_if(F.col("label").isNull()).alias("open")).first()
     if not totals["open"]:
         return None
-    draw = F.pmod(F.xxhash64("value", "before"), F.lit(1_000_000)) / 1_000_000
-    known = proposals.where(F.col("label").isNotNull() & (draw < TRAINING_ROWS / max(1, totals["known"])))
-    columns = ["kind", "value", "before", "label"]
-    cases = known.select(columns).unionByName(_made_up(proposals.sparkSession))
-    # All forms of a value are either learned from or held out.
-    cases = cases.withColumn("held_out", F.pmod(F.xxhash64(F.lit("held out"), "value"), F.lit(4)) == 0)
-    forms = F.when(F.col("label") == 1, _rewritten(F.col("kind"), F.col("value"))).otherwise(F.array("value"))
-    cases = cases.withColumn("value", F.explode(forms))
-    sample = checkpointed(_features(cases).select("features", "label", "held_out"))
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(sample.where(~F.col("held_out")))
+    cases = checkpointed(_with_vectors(_cases(proposals.where(F.col("label").isNotNull()), totals["known"])).select("features", "label", "held_out", "weight"))
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="weight").fit(cases.where(~F.col("held_out")))
 
     def scored(df: DataFrame) -> DataFrame:
         return model.transform(df).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
 
-    least = _threshold(scored(sample.where("held_out")))
+    least = _threshold(scored(cases.where("held_out")))
     if least is None:
         return None
-    return scored(_features(proposals.where(F.col("label").isNull()))).where(F.col("score") >= least)
+    return scored(_with_vectors(_with_features(proposals.where(F.col("label").isNull())))).where(F.col("score") >= least)
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

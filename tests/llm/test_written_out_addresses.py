@@ -1,5 +1,7 @@
 """Personal data in forms that the patterns do not cover."""
 
+from pyspark.sql import functions as F
+
 from tagsift.llm import personal_data
 
 
@@ -12,3 +14,13 @@ def test_written_out_addresses_are_found(spark):
         docs = spark.createDataFrame(list(enumerate(texts + more)), "doc_id long, text string")
         found = {r.doc_id: [(s.kind, s.value) for s in r.added] for r in personal_data.find_personal_data(docs).collect()}
         assert [found[i] for i in range(len(texts))] == [[("email", w)] for w in written] + [[] for _ in clean]
+
+
+def test_every_known_proposal_is_learned_from(spark):
+    # Addresses made up for the test.
+    address = F.concat(F.lit("user"), F.col("id"), F.lit("@mail.example"))
+    known = spark.range(30_000).select(F.lit("email").alias("kind"), address.alias("value"), F.lit("").alias("before"), F.lit(1.0).alias("label"))
+    cases = personal_data._cases(known, 30_000)
+    # Each address is learned from in four forms.
+    assert cases.where("label = 1 and at = 1 and digits > 0 and brackets = 0").agg(F.sum("weight")).first()[0] >= 30_000
+    assert cases.agg(F.sum("weight")).first()[0] >= 4 * 30_000
