@@ -1,5 +1,7 @@
 """Physical plans: pruned scans, no row-at-a-time Python, bounded top-k, bounded broadcasts."""
 
+import re
+
 import pytest
 
 from data_folder import data_root
@@ -77,3 +79,14 @@ def test_similarity_pairs_come_from_bucket_partials(spark):
     assert "FlatMapGroupsInPandas" in plan
     assert "partial_sum" in plan
     assert "Exchange hashpartitioning(word" not in plan
+
+
+def test_only_articles_and_scores_are_moved_to_suggest_tags(spark):
+    """A word in the top lists of many tags gives a row per article and tag, which must stay where it is made."""
+    from tagsift.operators.recommend import suggest_tags
+
+    tokens = spark.createDataFrame([(1, ["w", "v", "w"]), (1, ["w", "u"])], "article_id long, tokens array<string>")
+    top = spark.createDataFrame([("a", "w", 1.0), ("b", "w", 2.0), ("b", "u", 1.0)], "tag string, word string, total_tfidf double")
+    suggested = suggest_tags(tokens, spark.createDataFrame([(1, "a")], "article_id long, tag string"), top)
+    assert [(r.tag, r.score, r.already_tagged) for r in suggested.orderBy("position").collect()] == [("b", 3.0, False), ("a", 1.0, True)]
+    assert not re.search(r"Exchange hashpartitioning\(article_id#\w+, tag#\w+, word", _plan(suggested))
