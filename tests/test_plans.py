@@ -90,3 +90,13 @@ def test_only_articles_and_scores_are_moved_to_suggest_tags(spark):
     suggested = suggest_tags(tokens, spark.createDataFrame([(1, "a")], "article_id long, tag string"), top)
     assert [(r.tag, r.score, r.already_tagged) for r in suggested.orderBy("position").collect()] == [("b", 3.0, False), ("a", 1.0, True)]
     assert not re.search(r"Exchange hashpartitioning\(article_id#\w+, tag#\w+, word", _plan(suggested))
+
+
+def test_phrases_are_moved_once_not_once_per_tag(spark):
+    from tagsift.operators.phrases import tag_phrases
+
+    prepared = spark.createDataFrame([(["a", "b"], "red sun red sun"), (["B"], "blue sea")], "tags array<string>, text string")
+    found = tag_phrases(prepared, ["the"])
+    assert {(r.tag, r.phrase, r.total_count) for r in found.collect()} == {("a", "red sun", 2), ("a", "sun red", 1), ("b", "blue sea", 1)}
+    # Counts per tag and phrase are not written to be read again, nor moved.
+    assert not re.search(r"Scan ExistingRDD\[[^]]*phrase|Exchange hashpartitioning\((_?tag#\w+, phrase|phrase#\w+, _?tag)", _plan(found))
