@@ -100,3 +100,17 @@ def test_phrases_are_moved_once_not_once_per_tag(spark):
     assert {(r.tag, r.phrase, r.total_count) for r in found.collect()} == {("a", "red sun", 2), ("a", "sun red", 1), ("b", "blue sea", 1)}
     # Counts per tag and phrase are not written to be read again, nor moved.
     assert not re.search(r"Scan ExistingRDD\[[^]]*phrase|Exchange hashpartitioning\((_?tag#\w+, phrase|phrase#\w+, _?tag)", _plan(found))
+
+
+def test_phrases_of_a_text_are_counted_before_they_are_moved(spark, monkeypatch):
+    """A frequent phrase costs the shuffle one row per partition, not one per text."""
+    from tagsift.operators import long_phrases
+
+    plans = []
+    frame = type(spark.range(0))
+    group = frame.groupBy
+    monkeypatch.setattr(frame, "groupBy", lambda df, *c: plans.append((c, _plan(df))) or group(df, *c))
+    prepared = spark.createDataFrame([(f"red sun rose {'x' * i}",) for i in range(1, 12)], "text string")
+    assert [tuple(r) for r in long_phrases.frequent_phrases(prepared, ["the"]).collect()] == [("red sun rose", 3, 11)]
+    first = next(plan for columns, plan in plans if columns == ("phrase",))
+    assert "array_distinct" in first and "Exchange" not in first
