@@ -7,13 +7,45 @@ from pyspark.sql import functions as F
 
 from tagsift.functions.arrays import explode_rows
 from tagsift.functions.text import fold_tag
-from tagsift.operators.articles import with_terms, with_tokens
+from tagsift.operators.articles import prepare_articles, stop_word_list, with_terms, with_tokens
+from tagsift.operators.changes import change_state
+from tagsift.operators.scoring import tag_word_terms
 from tagsift.operators.tags import utc_day
 from tagsift.sources.workspace import checkpointed
 
 GAIN_DECIMALS = 9
 
 
+def stats_around_changes(articles: DataFrame, feed: DataFrame, stop_words) -> tuple[DataFrame, DataFrame]:
+    """The (tag, word) sums of the articles before and after the change feed, each in the form of ``raw_tag_word_stats``.
+
+    Articles count once each. Those that the feed leaves alone are in both states, so one pass over all texts gives both.
+    """
+    words = stop_word_list(stop_words)
+    state = change_state(feed).where("op is not null")
+    ids = state.select("article_id")
+    parts = [
+        (articles.join(ids, "article_id", "left_anti").dropDuplicates(["article_id"]), True, True),
+        (articles.join(ids, "article_id", "left_semi").dropDuplicates(["article_id"]), True, False),
+        (state.where("op = 'upsert'"), False, True),
+    ]
+    terms = [
+        tag_word_terms(prepare_articles(rows), words).withColumns({"_before": F.lit(before), "_after": F.lit(after)})
+        for rows, before, after in parts
+    ]
+    sums = [
+        agg
+        for when in ("_before", "_after")
+        for agg in (F.sum(F.when(F.col(when), F.col("tf"))).alias(f"total{when}"), F.count_if(F.col(when)).alias(f"rows{when}"))
+    ]
+    both = checkpointed(terms[0].unionByName(terms[1]).unionByName(terms[2]).groupBy("tag", "word").agg(*sums))
+    before, after = (
+        both.where(F.col(f"rows{when}") > 0).select("tag", "word", F.col(f"total{when}").alias("total_count"), F.col(f"rows{when}").alias("n_rows"))
+        for when in ("_before", "_after")
+    )
+    return before, after
+
+
 def ranking_changes(before: DataFrame, after: DataFrame, k: int = 10) -> DataFrame:
     """``ranking, tag, word, rank_before, rank_after, change`` for words in a top ``k`` whose rank differs.
 

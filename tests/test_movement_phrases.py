@@ -8,10 +8,12 @@ from brute import clean, parse, tokens
 from data_folder import data_root
 
 from tagsift.operators.articles import prepare_articles, tagged_rows
-from tagsift.operators.movement import ranking_changes, rising_words
+from tagsift.operators.movement import ranking_changes, rising_words, stats_around_changes
+from tagsift.operators.changes import merge_article_changes
 from tagsift.operators.phrases import tag_phrases
+from tagsift.operators.scoring import raw_tag_word_stats
 from tagsift.operators.tags import tag_spellings, unify_tags
-from tagsift.sources.tables import read_articles, read_stop_words
+from tagsift.sources.tables import ARTICLES_SCHEMA, CHANGES_SCHEMA, read_articles, read_stop_words
 
 
 def kept_rows(articles):
@@ -98,3 +100,20 @@ def test_ranking_changes(spark):
         ("count", None, "new", None, 2, "entered"), ("tfidf", None, "new", None, 2, "entered"),
     }
     assert ranking_changes(before, before).count() == 0
+
+
+def test_one_pass_gives_the_sums_of_both_states(spark):
+    """Changed, deleted, new, repeated and unnumbered articles, made up for the test."""
+    def rows(schema, *given):
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in given], schema)
+
+    def article(number, text, tags="['A', 'b']"):
+        return {"article_id": number, "text": text, "tags": tags}
+
+    articles = rows(ARTICLES_SCHEMA, article(1, "red red hat"), article(1, "red red hat"), article(2, "blue hat"), article(3, "old shoe"), article(None, "lost glove"), article(4, None))
+    changed = [article(2, "green hat", "['b', 'c']"), article(3, None, None), article(5, "new coat"), article(None, "found glove"), article(4, "late text"), article(1, "no kind")]
+    kinds = ["upsert", "delete", "upsert", "upsert", "upsert", None]
+    feed = rows(CHANGES_SCHEMA, *[{**c, "change_id": i, "op": op} for i, (c, op) in enumerate(zip(changed, kinds, strict=True))])
+    for got, events in zip(stats_around_changes(articles, feed, ["the"]), (feed.where("false"), feed), strict=True):
+        wanted = raw_tag_word_stats(prepare_articles(merge_article_changes(articles, events)), ["the"])
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, wanted.collect()))
