@@ -15,9 +15,9 @@ with the tag lower-cased; repeated rows and repeated tags count each time):
 The vocabulary keeps the ``vocab_size`` words of highest corpus count (ties
 by word); words past it vanish from every score.
 
-Plan: text is cleaned, tokenised and counted inside each article row, then
-(tag, word, tf) is exploded and aggregated once on (tag, word) with map-side
-partial aggregation, so neither the text nor a hot tag funnels into one
+Plan: text is cleaned, tokenised and counted inside each article row, each task
+adds up its rows by (tag, word), and these sums are aggregated once on
+(tag, word), so neither the text nor a hot tag funnels into one
 task. One extra marker entry per tagged row (word null) counts tagged rows
 per tag in the same shuffle, which yields N. Everything else (vocabulary,
 df, idf, both scores) is derived from that one aggregate.
@@ -25,6 +25,7 @@ df, idf, both scores) is derived from that one aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,8 @@ from pyspark.sql import functions as F
 
 from tagsift.functions.arrays import explode_rows
 from tagsift.functions.text import fold_tag
-from tagsift.operators.articles import with_terms, with_tokens
+from tagsift.functions.word_counts import tag_word_summer
+from tagsift.operators.articles import stop_word_list, with_terms, with_tokens
 from tagsift.operators.indexing import index_by_order
 from tagsift.sources.workspace import checkpointed
 
@@ -63,16 +65,18 @@ def tag_word_terms(prepared: DataFrame, stop_words, marker: bool = True) -> Data
     )
 
 
-def raw_tag_word_stats(prepared: DataFrame, stop_words) -> DataFrame:
+def raw_tag_word_stats(prepared: DataFrame, stop_words, keep: Sequence[str] = ()) -> DataFrame:
     """(tag, word, total_count, n_rows) for every word, uncapped, plus marker rows.
 
     Rows with a null ``word`` are the markers: their ``n_rows`` is the tag's
-    number of tagged rows.
+    number of tagged rows. ``keep`` names columns to sum by besides the tag.
     """
-    return (
-        tag_word_terms(prepared, stop_words)
-        .groupBy("tag", "word")
-        .agg(F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("n_rows"))
+    rows = prepared.select(F.transform("tags", fold_tag).alias("tags"), F.col("text").cast("binary").alias("text"), *keep)
+    kept = "".join(f"{c} {rows.schema[c].dataType.simpleString()}, " for c in keep)
+    schema = f"tag string, {kept}word string, total_count bigint, n_rows bigint"
+    sums = rows.mapInArrow(tag_word_summer(stop_word_list(stop_words)), schema)
+    return sums.groupBy("tag", *keep, "word").agg(
+        F.sum("total_count").alias("total_count"), F.sum("n_rows").alias("n_rows")
     )
 
 
