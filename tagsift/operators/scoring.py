@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tagsift.functions.arrays import explode_rows
 from tagsift.functions.text import fold_tag
-from tagsift.functions.word_counts import tag_word_summer
+from tagsift.functions.word_counts import count_words, tag_word_summer
 from tagsift.operators.articles import stop_word_list, with_terms, with_tokens
 from tagsift.operators.indexing import index_by_order
 from tagsift.sources.workspace import checkpointed
@@ -164,15 +164,15 @@ def doc_tfidf(prepared: DataFrame, stop_words, scores: TagScores) -> DataFrame:
     """``article_id, tag, word, tf, tfidf`` per tagged row and scored word (idf > 0).
 
     Repeated tagged rows give repeated rows. The vocabulary side is bounded
-    by the cap and broadcast; the tagged rows are never shuffled.
+    by the cap and broadcast; the tagged rows are never shuffled. Words are looked
+    up once per article, before they are repeated for each of its tags.
     """
-    rows = with_terms(with_tokens(prepared.select("article_id", "tags", "text"), stop_words))
-    staged = rows.select("article_id", F.transform("tags", fold_tag).alias("folded"), "terms")
-    per_tag = explode_rows(staged, "folded", "tag", "article_id", "terms")
-    terms = explode_rows(per_tag, "terms", "t", "article_id", "tag").select(
-        "article_id", "tag", F.col("t.word").alias("word"), F.col("t.tf").alias("tf")
+    rows = prepared.select(
+        "article_id", F.transform("tags", fold_tag).alias("folded"), count_words(F.col("text"), stop_word_list(stop_words)).alias("terms")
+    ).where(F.size("folded") > 0)
+    terms = explode_rows(rows, "terms", "t", "article_id", "folded").select(
+        "article_id", "folded", F.col("t.word").alias("word"), F.col("t.tf").alias("tf")
     )
     vocab = scores._vocab_side().where(F.col("idf") > 0).select("word", "idf")
-    return terms.join(vocab, "word").select(
-        "article_id", "tag", "word", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")
-    )
+    scored = terms.join(vocab, "word").withColumn("tfidf", F.col("tf") * F.col("idf"))
+    return explode_rows(scored, "folded", "tag", "article_id", "word", "tf", "tfidf").select("article_id", "tag", "word", "tf", "tfidf")
