@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagsift.functions.arrays import explode_rows
-from tagsift.functions.text import fold_tag
-from tagsift.operators.articles import prepare_articles, stop_word_list, with_terms, with_tokens
+from tagsift.operators.articles import prepare_articles, stop_word_list
 from tagsift.operators.changes import change_state
-from tagsift.operators.scoring import tag_word_terms
+from tagsift.operators.scoring import raw_tag_word_stats, tag_word_terms
 from tagsift.operators.tags import utc_day
 from tagsift.sources.workspace import checkpointed
 
@@ -78,12 +76,8 @@ def rising_words(prepared: DataFrame, stop_words, k: int = 10) -> DataFrame:
     growth of the word's share of the tag's words. Years are compared where the tag has words in both.
     """
     dated = prepared.where(F.col("published").isNotNull()).withColumn("year", F.year(utc_day(F.col("published"))))
-    counted = with_terms(with_tokens(dated.select("tags", "text", "year"), stop_words))
-    staged = counted.select("year", F.transform("tags", fold_tag).alias("folded"), "terms")
-    terms = explode_rows(explode_rows(staged, "folded", "tag", "year", "terms"), "terms", "t", "tag", "year")
-    counts = checkpointed(
-        terms.groupBy("tag", "year", F.col("t.word").alias("word")).agg(F.sum("t.tf").alias("n"))
-    )
+    sums = raw_tag_word_stats(dated, stop_words, keep=["year"]).where(F.col("word").isNotNull())
+    counts = checkpointed(sums.select("tag", "year", "word", F.col("total_count").alias("n")))
 
     def beside_last_year(table: DataFrame, *keys: str) -> DataFrame:
         """Each year's ``now`` with the year before's as ``before``, where the year itself has rows."""
