@@ -8,15 +8,16 @@ two similar sets are sure to share a single shingle or such a pair. What is foun
 whole sets.
 
 Documents that share an index entry are first compared with one of them, the entry's pivot, which
-connects most groups of near copies at one comparison per document. Pairs that this leaves
-unconnected are then compared one by one, so no link between groups is lost. Bit sketches rule out
+connects most groups of near copies at one comparison per document. What this leaves
+unconnected is joined by the most alike pairs that would connect it, and pairs that are still unconnected
+are then compared one by one, so no link between groups is lost. Bit sketches rule out
 nearly all pairs that are not similar before texts are moved: short ones of fixed length where many
 sets meet, and then long ones with more bits than the sets have members.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -187,10 +188,32 @@ def index_entries(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.
     return np.unique(np.concatenate(entries))
 
 
-def meeting_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+def _spanning(pairs: list[tuple[int, int]], unlike: list[float], ids: np.ndarray, tops: np.ndarray) -> list[tuple[int, int]]:
+    """The most alike pairs that connect all groups (``tops``) that the pairs connect, without a circle.
+
+    Ties go by the sets' ids, so entries with the same sets choose the same pairs.
+    """
+    above: dict[int, int] = {}
+
+    def end(top: int) -> int:
+        while top in above:
+            above[top] = top = above.get(above[top], above[top])
+        return top
+
+    kept = []
+    for _, i, j in sorted((u, *sorted((i, j), key=ids.__getitem__)) for u, (i, j) in zip(unlike, pairs, strict=True)):
+        a, b = end(tops[i]), end(tops[j])
+        if a != b:
+            above[a] = b
+            kept.append((i, j))
+    return kept
+
+
+def meeting_pairs(rows: pd.DataFrame, percent: int, spanning: bool = False) -> pd.DataFrame:
     """Pairs of unconnected sets that may be similar; of crowded entries, only the first that both have gives them.
 
     ``rows`` holds the sets of some entries' blocks (``low`` and ``high``, which may be the same block).
+    With ``spanning``, each block gives fewer pairs than it has sets: enough to connect the same sets if all are similar.
     """
     rows = rows.sort_values(["entry", "low", "high", "set_id"], ignore_index=True)
     keys = rows[["entry", "low", "high"]].to_numpy()
@@ -203,7 +226,7 @@ def meeting_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         entry, low, high = keys[start]
         left = np.arange(start, stop)[own[start:stop] == low]
         right = np.arange(start, stop)[own[start:stop] == high]
-        pairs = []
+        pairs, unlike = [], []
         for i in left:
             others = right[ids[right] > ids[i]] if low == high else right
             others = others[tops[others] != tops[i]]
@@ -212,6 +235,10 @@ def meeting_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
             bits = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
             near = (100 + percent) * np.maximum(bits, np.abs(sizes[others] - sizes[i])) <= (100 - percent) * total
             pairs += [(i, j) for j in others[near]]
+            unlike += (bits / total)[near].tolist()
+        if spanning:
+            found += [(ids[i], ids[j]) for i, j in _spanning(pairs, unlike, ids, tops)]
+            continue
         earlier = {i: {e for e in lists[i] if e < entry} for i in {x for pair in pairs for x in pair}}
         found += [(ids[i], ids[j]) for i, j in pairs if earlier[i].isdisjoint(earlier[j])]
     return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
@@ -306,31 +333,36 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
     pairs = pairs.where((100 + percent) * bits <= (100 - percent) * F.col("total")).select("a", "b")
     links = _verified(pairs, docs, holders, width, percent)
 
-    tops = components(links).select(F.col("node").alias("set_id"), "component")
-    grouped = shared.join(tops, "set_id", "left").withColumn("top", F.coalesce("component", "set_id")).drop("component")
-    apart = grouped.groupBy("entry").agg(
-        F.min("top").alias("least"), F.max("top").alias("most"), F.count("*").alias("sets")
-    ).where("least < most")
-    still_open = checkpointed(grouped.join(apart.select("entry", "sets"), "entry"))
-    of_set = still_open.groupBy("set_id").agg(F.collect_list(F.when(F.col("sets") >= CROWDED_SETS, F.col("entry"))).alias("entries")).join(
-        holders.select("set_id", "sketch"), "set_id"
-    )
-    blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-    meetings = F.transform(
-        F.sequence(F.lit(0), blocks - 1),
-        lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")),
-    )
-    tasks = 16 * shuffle_partitions(docs.sparkSession)
-    rest = (
-        still_open.join(of_set, "set_id")
-        .withColumn("own", own)
-        .select("entry", "set_id", "n", "top", "own", "sketch", "entries", F.inline(meetings))
-        .groupBy(F.pmod(F.xxhash64("entry", "low", "high"), F.lit(tasks)))
-        .applyInPandas(lambda rows: meeting_pairs(rows, percent), "a long, b long")
-        .distinct()
-    )
-    links = links.unionByName(_verified(rest, docs, holders, width, percent))
+    def meet(spanning: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        return lambda rows: meeting_pairs(rows, percent, spanning)
+
+    # Copies that their pivots leave apart are first connected by few pairs; then all pairs that are still apart follow.
+    for spanning in (True, False):
+        tops = components(links).select(F.col("node").alias("set_id"), "component")
+        grouped = shared.join(tops, "set_id", "left").withColumn("top", F.coalesce("component", "set_id")).drop("component")
+        apart = grouped.groupBy("entry").agg(
+            F.min("top").alias("least"), F.max("top").alias("most"), F.count("*").alias("sets")
+        ).where("least < most")
+        still_open = checkpointed(grouped.join(apart.select("entry", "sets"), "entry"))
+        of_set = still_open.groupBy("set_id").agg(F.collect_list(F.when(F.col("sets") >= CROWDED_SETS, F.col("entry"))).alias("entries")).join(
+            holders.select("set_id", "sketch"), "set_id"
+        )
+        blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
+        own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+        meetings = F.transform(
+            F.sequence(F.lit(0), blocks - 1),
+            lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")),
+        )
+        tasks = 16 * shuffle_partitions(docs.sparkSession)
+        rest = (
+            still_open.join(of_set, "set_id")
+            .withColumn("own", own)
+            .select("entry", "set_id", "n", "top", "own", "sketch", "entries", F.inline(meetings))
+            .groupBy(F.pmod(F.xxhash64("entry", "low", "high"), F.lit(tasks)))
+            .applyInPandas(meet(spanning), "a long, b long")
+            .distinct()
+        )
+        links = links.unionByName(_verified(rest, docs, holders, width, percent))
 
     tops = components(links).select(F.col("node").alias("set_id"), "component")
     of_set = holders.join(tops, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
