@@ -13,7 +13,7 @@ sums and its new words are added, so no other article is tokenised again.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,13 +54,14 @@ class ArticleStore:
         if _exists(self.spark, f"{self.path}/buckets"):
             return
         buckets = buckets or max(1, -(-articles.count() // BUCKET_ARTICLES))
-        rows = articles.select(*ARTICLE_COLUMNS).dropDuplicates(["article_id"]).select(
+        # Copies of an article meet in its bucket, so the texts are moved once.
+        rows = self._dealt(articles.select(*ARTICLE_COLUMNS), buckets).dropDuplicates(["bucket", "article_id"]).select(
             "*",
             F.lit(None).cast("long").alias("change_id"),
             F.lit(None).cast("timestamp").alias("updated_at"),
             F.lit("upsert").alias("op"),
         )
-        self._write(rows, FIRST_VERSION, buckets)
+        self._write(rows, FIRST_VERSION)
         # Written last, so a table with a number of buckets is complete.
         self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(f"{self.path}/buckets")
 
@@ -72,8 +73,10 @@ class ArticleStore:
     def _bucket(buckets: int) -> Column:
         return F.pmod(F.xxhash64("article_id"), F.lit(buckets)).cast("int")
 
-    def _write(self, rows: DataFrame, version: int, buckets: int) -> None:
-        dealt = rows.withColumn("bucket", self._bucket(buckets)).repartition("bucket")
+    def _dealt(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket(buckets)).repartition("bucket")
+
+    def _write(self, dealt: DataFrame, version: int) -> None:
         dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/rows/version={version}")
 
     def rows(self, before: int | None = None, touched: list[int] | None = None) -> DataFrame:
@@ -106,8 +109,11 @@ class ArticleStore:
             "article_id", *[(F.col(c) if c in CHANGED_COLUMNS else F.col(f"old.{c}")).alias(c) for c in ARTICLE_COLUMNS if c != "article_id"],
             "change_id", "updated_at", "op",
         )
-        kept = stored.join(changed.select("article_id"), "article_id", "left_anti")
-        self._write(kept.unionByName(new), batch_id, buckets)
+        # New rows replace old ones where they meet in a bucket, so the texts are moved once. Rows without an id replace none.
+        both = self._dealt(stored.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True))), buckets)
+        same = Window.partitionBy("bucket", "article_id", F.when(F.col("article_id").isNull(), F.col("_new")))
+        latest = both.withColumn("_place", F.row_number().over(same.orderBy(F.desc("_new")))).where("_place = 1")
+        self._write(latest.drop("_new", "_place"), batch_id)
         return changed
 
 
